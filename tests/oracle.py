@@ -8,17 +8,13 @@ import os
 
 import duckdb
 
-TABLES = ["airports", "countries", "landed_lines", "tweets", "incidents", "neighbourhoods",
-          "profiles", "readings", "devices", "messages", "shifts", "labelled_points"]
-
-
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(base_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(base_dir)):
+        if file.endswith(".parquet"):
+            name = file[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(base_dir, file)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
