@@ -114,3 +114,35 @@ def drop_columns_containing(df: DataFrame, text: str) -> DataFrame:
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename columns; names absent from ``df`` are ignored."""
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def prefix_sum(df: DataFrame, order: Sequence[Column | str], value: str, out: str = "prefix") -> DataFrame:
+    """Running total of ``value`` over a total ``order`` of all rows (inclusive).
+
+    Like ``global_rank``: rows are range-partitioned by the order, each
+    partition sums locally, and per-partition totals (one row per partition)
+    give the offsets, so no key or group is funnelled into one task.
+    """
+    order = _cols(order)
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    local = ordered.withColumn("_local", F.sum(value).over(
+        Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sizes = ordered.groupBy("_part").agg(F.sum(value).alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset"))
+
+
+def rank_within(df: DataFrame, group: str, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
+    """1-based row number within each group in ``order``, without one task per group.
+
+    A global numbering over (group, order) minus the number of rows in earlier
+    groups; the per-group counts form a small table of one row per group.
+    """
+    numbered = global_rank(df, [F.col(group), *_cols(order)], "_global")
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select(group, (F.sum("_n").over(Window.orderBy(group)) - F.col("_n")).alias("_start"))
+    return (numbered.join(starts, group)
+            .withColumn(rank_col, F.col("_global") - F.col("_start"))
+            .drop("_global", "_start"))

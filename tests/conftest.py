@@ -16,7 +16,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=8,
-                            extra={"spark.default.parallelism": "8"})
+                            extra={"spark.default.parallelism": "8", "spark.driver.memory": "6g"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="brisa-ck-", dir="/tmp"))
     yield session
