@@ -143,8 +143,8 @@ def film_location_report(spark: SparkSession, base_dir: str, min_locations: int
 
 
 CRIME_RATES_TYPED_SQL = """
-SELECT path, line_no, s[1] AS city, TRY_CAST(s[2] AS INTEGER) AS cluster, TRY_CAST(s[3] AS DOUBLE) AS murder,
-       TRY_CAST(s[4] AS INTEGER) AS assault, TRY_CAST(s[5] AS INTEGER) AS urban_pop,
+SELECT path, line_no, s[1] AS city, CASE WHEN regexp_full_match(trim(s[2]), '[+-]?[0-9]+') THEN TRY_CAST(s[2] AS INTEGER) END AS cluster, TRY_CAST(s[3] AS DOUBLE) AS murder,
+       CASE WHEN regexp_full_match(trim(s[4]), '[+-]?[0-9]+') THEN TRY_CAST(s[4] AS INTEGER) END AS assault, CASE WHEN regexp_full_match(trim(s[5]), '[+-]?[0-9]+') THEN TRY_CAST(s[5] AS INTEGER) END AS urban_pop,
        TRY_CAST(s[6] AS DOUBLE) AS rape, CAST(len(s) AS INTEGER) AS fields
 FROM (SELECT path, line_no, string_split(line, ',') AS s FROM landed_lines
       WHERE starts_with(path, 'crime/') AND line_no > 1)

@@ -75,3 +75,20 @@ def test_film_report_written_in_order(spark, sf001, scratch):
             lines.extend(fh.read().splitlines())
     assert lines == [r.line for r in df.orderBy("section", "rank").collect()]
     assert lines[-2].startswith("Total number of films: ")
+
+
+def test_crime_fields_that_do_not_parse_become_null(spark, scratch):
+    base = os.path.join(scratch, "t")
+    rows = [("crime/a", 1, "city,cluster,murder,assault,urbanPop,rape"),
+            ("crime/a", 2, '"Sur, Norte",4,10.3,269,87,31.5'),
+            ("crime/a", 3, "Lujun,4,3.8,n/a,83,14.8"),
+            ("crime/a", 4, ""),
+            ("crime/a", 5, "Norkel,4,12.7,237,63,42.6,extra")]
+    spark.createDataFrame(rows, "path string, line_no long, line string").coalesce(1) \
+        .write.parquet(os.path.join(base, "landed_lines.parquet"))
+    got = {r.line_no: r for r in plan.crime_rates_typed(spark, base).collect()}
+    assert set(got) == {2, 3, 4, 5}
+    assert got[2].city == '"Sur' and got[2].cluster is None and got[2].assault is None and got[2].fields == 7
+    assert got[3].assault is None and got[3].rape == 14.8
+    assert got[4].city == "" and got[4].cluster is None and got[4].fields == 1
+    assert got[5].rape == 42.6 and got[5].fields == 7
