@@ -14,7 +14,7 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Each reading as a JSON object of sensor, value (null kept) and ISO-8601 UTC time."""
     doc = F.to_json(F.struct("sensor", "value", "ts"),
-                    {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP})
+                    {"ignoreNullFields": "false", "timestampFormat": ISO_TIMESTAMP, "timeZone": "UTC"})
     return readings.select("sensor", "ts", doc.alias("json"))
 
 
