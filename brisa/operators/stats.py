@@ -35,20 +35,51 @@ def vector_summary(df: DataFrame, features: str = "features") -> DataFrame:
     ).select(F.col("dim").cast("int").alias("dim"), "n", "mean", "variance", "nonzeros", "min", "max")
 
 
+def covariance(df: DataFrame, features: str = "features", d: int | None = None) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, mean, sample covariance matrix) of the feature vectors, in two passes.
+
+    The first pass aggregates the means; the second sums centred cross
+    products partition by partition with NumPy on Arrow batches, and Spark adds
+    the d x d partial sums. Only the d x d result reaches the driver.
+    """
+    d = d if d is not None else dimensions(df, features)
+    x = [F.col(features)[i] for i in range(d)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(f"m{i}") for i, v in enumerate(x)]).first()
+    n = row["n"]
+    mean = np.array([row[f"m{i}"] or 0.0 for i in range(d)])
+
+    def partial(batches):
+        acc = np.zeros((d, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            centred = np.vstack(pdf[features].to_numpy()) - mean
+            acc += centred.T @ centred
+        yield pd.DataFrame({"k": np.arange(d * d, dtype=np.int64), "v": acc.ravel()})
+
+    sums = df.select(features).mapInPandas(partial, "k long, v double").groupBy("k").agg(F.sum("v").alias("v"))
+    flat = np.zeros(d * d)
+    for r in sums.collect():
+        flat[r["k"]] = r["v"]
+    cov = flat.reshape(d, d) / (n - 1) if n > 1 else np.full((d, d), np.nan)
+    return n, mean, cov
+
+
 def correlation_matrix(df: DataFrame, features: str = "features", d: int | None = None,
                        name: str = "r") -> DataFrame:
     """Pearson correlation of every ordered pair of dimensions as rows (i, j, r).
 
-    One aggregation computes the d(d+1)/2 co-moments with Spark's stable
-    (central-moment) aggregates; a constant dimension gives null.
+    A constant dimension gives null, never NaN or an error.
     """
     d = d if d is not None else dimensions(df, features)
-    x = [F.col(features)[i] for i in range(d)]
-    aggs = [pearson(x[i], x[j]).alias(f"r_{i}_{j}") for i in range(d) for j in range(i, d)]
-    row = df.agg(*aggs)
-    cells = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                      F.col(f"r_{min(i, j)}_{max(i, j)}").alias(name)) for i in range(d) for j in range(d)]
-    return row.select(F.explode(F.array(*cells)).alias("c")).select("c.i", "c.j", f"c.{name}")
+    _, _, cov = covariance(df, features, d)
+    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    rows = []
+    for i in range(d):
+        for j in range(d):
+            r = cov[i, j] / (sd[i] * sd[j]) if sd[i] > 0 and sd[j] > 0 and np.isfinite(cov[i, j]) else None
+            rows.append((i, j, None if r is None else float(min(1.0, max(-1.0, r)))))
+    return df.sparkSession.createDataFrame(rows, f"i int, j int, {name} double")
 
 
 def average_ranks(values: DataFrame, group: str, value: str) -> DataFrame:
