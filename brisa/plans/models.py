@@ -148,3 +148,11 @@ def silhouette_score(spark: SparkSession, base_dir: str, cluster_source: str = "
     else:
         points = points.withColumn("group", F.col(cluster_source).cast("bigint"))
     return silhouette(points, "group", "xy")
+
+
+def kmeans_silhouette(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
+    """Mean silhouette (first two dimensions) of the k-means clustering, to compare choices of k."""
+    points = _points(spark, base_dir).withColumn("xy", first_dims("features", 2))
+    clusters = kmeans(points.withColumn("features", F.col("xy")), k, seed).select(
+        "point_id", F.col("cluster").cast("bigint").alias("group"))
+    return silhouette(points.join(clusters, "point_id"), "group", "xy")

@@ -140,3 +140,8 @@ def test_silhouette_within_tolerance(spark, sf001):
     lab2 = np.array([cl[r.point_id] for r in pts])
     got2 = plan.silhouette_score(spark, sf001).first()
     assert abs(got2.silhouette - _brute_silhouette(X, lab2)) <= 0.005
+
+
+def test_kmeans_silhouette(spark, sf001):
+    row = plan.kmeans_silhouette(spark, sf001).first()
+    assert row.points == 500 and row.clusters == 10 and -1 <= row.silhouette <= 1
