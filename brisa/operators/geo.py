@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brisa.functions.geometry import bbox, in_polygon, multipolygon
+from brisa.operators.relational import spread
 
 # Largest number of (zone, cell) rows shipped to every task.
 MAX_BROADCAST_CELLS = 2_000_000
@@ -61,7 +62,7 @@ def point_in_polygon_join(points: DataFrame, zones: DataFrame, x: str = "x", y:
     if cells.count() <= MAX_BROADCAST_CELLS:
         cells = F.broadcast(cells)
     px, py = F.col(x), F.col(y)
-    located = points.withColumn("cx", F.floor(px / cell)).withColumn("cy", F.floor(py / cell))
+    located = spread(points).withColumn("cx", F.floor(px / cell)).withColumn("cy", F.floor(py / cell))
     candidates = located.join(cells, ["cx", "cy"])
     hits = candidates.where(F.exists("shape", lambda rings: in_polygon(rings, px, py)))
     return hits.drop("cx", "cy", "shape")

@@ -146,3 +146,17 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column | str], rank_c
     return (numbered.join(starts, group)
             .withColumn(rank_col, F.col("_global") - F.col("_start"))
             .drop("_global", "_start"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one file is scanned by one task; before heavy
+    per-row work (tokenising, geometry tests) it is worth one cheap shuffle to
+    use every core. Inputs that already arrive in many partitions (any large
+    table) are returned unchanged, so no extra shuffle happens at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.text import SPANISH_STOP_WORDS, ascii_words, space_tokens
+from brisa.operators.relational import spread
 from brisa.operators.text import ranked_tokens, token_counts, top_tokens
 from brisa.sinks import write_lines
 
 
 def _documents(spark, base_dir):
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet").select("text")
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet").select("text"))
 
 
 def _top_sql(k, stop=""):
