@@ -20,9 +20,11 @@ def write_lines(df: DataFrame, path: str, line_col: str, order: Sequence[str]) -
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Partitioned CSV; fields with commas, quotes or line breaks are quoted; nulls empty."""
+    """Partitioned CSV; fields with commas, quotes or line breaks are quoted; nulls empty;
+    leading and trailing spaces kept."""
     (df.write.mode("errorifexists").option("header", str(header).lower())
      .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 

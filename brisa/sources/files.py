@@ -1,4 +1,4 @@
-"""Readers for raw files: text, CSV (inferred, all-string, declared, lenient), TSV,
+"""Readers for raw files: text, CSV (RFC 4180 quoting: inferred, all-string, declared, lenient), TSV,
 JSON lines (inferred or declared subset), LibSVM, GeoJSON feature collections
 and text lines from a TCP socket."""
 
@@ -16,17 +16,18 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """CSV with a header and inferred column types (costs one extra pass over the data)."""
-    return spark.read.option("header", "true").option("inferSchema", "true").option("sep", sep).csv(path)
+    return (spark.read.option("header", "true").option("inferSchema", "true").option("sep", sep)
+            .option("escape", '"').csv(path))
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header; every column stays a string."""
-    return spark.read.option("header", "true").csv(path)
+    return spark.read.option("header", "true").option("escape", '"').csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """CSV with a declared schema; the header line, if any, is skipped."""
-    return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
+    return spark.read.schema(schema).option("header", str(header).lower()).option("escape", '"').csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -73,11 +74,16 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """One row per feature of GeoJSON FeatureCollections: its properties and geometry text."""
-    raw = spark.read.option("multiLine", "true").option("primitivesAsString", "true").json(path)
-    feature = F.explode("features").alias("f")
-    return raw.select(feature).select(F.col("f.properties").alias("properties"),
-                                      F.to_json(F.col("f.geometry")).alias("geometry"))
+    """One row per feature of GeoJSON FeatureCollections: its properties and geometry text.
+
+    Each file is one JSON document (not splittable, like any multi-line JSON);
+    geometries stay JSON text whatever their nesting depth, ready for
+    ``functions.geometry.multipolygon``.
+    """
+    schema = "struct<features: array<struct<properties: map<string, string>, geometry: string>>>"
+    docs = spark.read.option("wholetext", "true").text(path)
+    parsed = docs.select(F.explode(F.from_json("value", schema)["features"]).alias("f"))
+    return parsed.select(F.col("f.properties").alias("properties"), F.col("f.geometry").alias("geometry"))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int, timestamps: bool = True) -> DataFrame:
