@@ -167,3 +167,14 @@ def test_standardize_and_pca(spark, sf001):
             top[:, j] = -top[:, j]
     assert np.allclose(np.array([pca[i].projection for i in ids]), Xc @ top, atol=1e-8)
     assert np.allclose(pca[ids[0]].explained, np.sort(vals)[::-1][:2] / vals.sum())
+
+
+def test_knn_join_with_chunked_cells_matches_unchunked(spark, sf001, monkeypatch):
+    import brisa.operators.neighbours as nb
+    pts = spark.read.parquet(os.path.join(sf001, "labelled_points.parquet"))
+    sp = pts.join(plan.random_split(spark, sf001).select("point_id", "split"), "point_id")
+    test, train = sp.where("split = 'test'"), sp.where("split = 'train'")
+    whole = sorted(tuple(r) for r in knn_join(test, train, 5, 2).collect())
+    monkeypatch.setattr(nb, "QUERY_CHUNK", 7)
+    chunked = sorted(tuple(r) for r in knn_join(test, train, 5, 2).collect())
+    assert chunked == whole
