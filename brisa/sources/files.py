@@ -36,7 +36,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_csv_lenient(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """CSV whose first line is skipped and whose malformed lines are dropped.
+    """CSV whose header lines are skipped and whose malformed lines are dropped.
 
     Each line is parsed whole with ``from_csv`` and a corrupt-record field, so
     a line is kept only when every declared column parses, whichever columns a
@@ -44,9 +44,11 @@ def read_csv_lenient(spark: SparkSession, path: str, schema: StructType | str) -
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", _corrupt STRING"
-    lines = spark.read.text(path).withColumn("_n", F.monotonically_increasing_id())
-    first = lines.select(F.min("_n")).scalar()
-    parsed = lines.where(F.col("_n") != first).select(
+    lines = spark.read.text(path)
+    first = lines.select(F.col("value")).first()
+    # Files share one header line; every copy of it (one per file) is skipped.
+    body = lines if first is None else lines.where(F.col("value") != first[0])
+    parsed = body.select(
         F.from_csv("value", ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("r"),
         F.size(F.split("value", ",", -1)).alias("_fields"))
     ok = F.col("r._corrupt").isNull() & (F.col("_fields") == len(schema.fields))

@@ -42,6 +42,10 @@ def test_lenient_csv_drops_bad_rows_whatever_is_read(spark, scratch):
     rows = files.read_csv_lenient(spark, path, schema)
     assert sorted(r.city for r in rows.collect()) == ["A", "E"]
     assert rows.select("city").count() == 2 and rows.count() == 2
+    with open(os.path.join(scratch, "crime2.csv"), "w") as fh:
+        fh.write("city,cluster,murder,assault,urbanPop,rape\nF,1,2.5,100,50,21.0\n")
+    both = files.read_csv_lenient(spark, os.path.join(scratch, "crime*.csv"), schema)
+    assert sorted(r.city for r in both.collect()) == ["A", "E", "F"]
 
 
 def test_json_readers(spark, sf001, scratch):
