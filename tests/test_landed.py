@@ -2,7 +2,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import Row
 
 from brisa.plans import landed as plan
 from brisa.sources.landed import csv_fields

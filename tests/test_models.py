@@ -1,11 +1,9 @@
-import math
 import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brisa.operators.clustering import dbscan, silhouette
 from brisa.plans import models as plan
 
 

@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from brisa.operators import workforce
