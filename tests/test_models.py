@@ -143,3 +143,21 @@ def test_silhouette_within_tolerance(spark, sf001):
 def test_kmeans_silhouette(spark, sf001):
     row = plan.kmeans_silhouette(spark, sf001).first()
     assert row.points == 500 and row.clusters == 10 and -1 <= row.silhouette <= 1
+
+
+def test_dbscan_three_dimensions_against_brute_force(spark, sf001):
+    pts = spark.read.parquet(os.path.join(sf001, "labelled_points.parquet")).orderBy("point_id").collect()
+    ids = np.array([r.point_id for r in pts]); X = np.array([r.features[:3] for r in pts])
+    want = _brute_dbscan(ids, X, 0.6, 5)
+    got = {r.point_id: (r.cluster, r.is_core) for r in plan.dbscan_clusters(spark, sf001, 0.6, 5, dims=3).collect()}
+    assert got == want
+
+
+def test_dbscan_dense_cell_path_against_brute_force(spark, sf001, monkeypatch):
+    import brisa.operators.clustering as clustering
+    monkeypatch.setattr(clustering, "PAIR_BLOCK", 0)
+    pts = spark.read.parquet(os.path.join(sf001, "labelled_points.parquet")).orderBy("point_id").collect()
+    ids = np.array([r.point_id for r in pts]); X = np.array([r.features[:2] for r in pts])
+    want = _brute_dbscan(ids, X, 0.2, 5)
+    got = {r.point_id: (r.cluster, r.is_core) for r in plan.dbscan_clusters(spark, sf001, 0.2, 5).collect()}
+    assert got == want
