@@ -106,6 +106,7 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
     first: np.ndarray
+    ranges: RangeHash
 
 
 def words_of(block: TextBlock) -> Words:
@@ -121,8 +122,8 @@ def words_of(block: TextBlock) -> Words:
     begins[edges] = inside[edges]
     ends[edges] |= inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    hashes = RangeHash(block.data, LOWER_CODES)(start, end) if len(start) else np.zeros(0, np.uint64)
-    return Words(start, end, hashes, np.searchsorted(start, block.offsets))
+    ranges = RangeHash(block.data, LOWER_CODES)
+    return Words(start, end, ranges(start, end), np.searchsorted(start, block.offsets), ranges)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
