@@ -343,6 +343,12 @@ def ngram_join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those that an n-gram group already holds under a smaller doc_id."""
+    copies = kept(ngram_join(docs, size, percent).where("doc_id <> component_id").select("doc_id"), "ngram_copies")
+    return docs.join(bounded(copies), "doc_id", "left_anti").select(docs.columns)
+
+
 def document_ngram_components(spark, base_dir: str) -> DataFrame:
     """All documents, linked at 90 % similarity of their three-word shingles."""
     return ngram_join(documents(spark, base_dir), size=3, percent=90)

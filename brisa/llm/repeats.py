@@ -264,17 +264,16 @@ def repeated_spans(docs: DataFrame, length: int = 400, batches: int = 4) -> Data
             .mapInArrow(_merge_spans, "doc_id long, starts array<long>, ends array<long>"))
 
 
+def _rest(data: np.ndarray, starts: list[int] | None, ends: list[int] | None) -> bytes:
+    if not starts:
+        return data.tobytes()
+    return b"".join(data[a:b].tobytes() for a, b in zip([0, *ends], [*starts, len(data)]))
+
+
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         starts, ends = (block.rows.column(c).to_pylist() for c in ("starts", "ends"))
-        rest = []
-        for row in range(len(block)):
-            data = block.data[block.offsets[row]: block.offsets[row + 1]]
-            if starts[row]:
-                data = b"".join(data[a:b].tobytes() for a, b in zip([0, *ends[row]], [*starts[row], len(data)]))
-            else:
-                data = data.tobytes()
-            rest.append(data)
+        rest = [_rest(block.data[a:b], *spans) for a, b, *spans in zip(block.offsets, block.offsets[1:], starts, ends)]
         yield pa.RecordBatch.from_arrays(
             [block.rows.column("doc_id"), pa.array(np.diff(block.offsets)), block.rows.column("starts"),
              block.rows.column("ends"), pa.array(rest, pa.binary())],
@@ -296,6 +295,27 @@ def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> Data
             .mapInArrow(_strip, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary"))
 
 
+def without_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
+    """The rows and columns of ``docs`` with repeated strings cut from their texts.
+
+    Characters that a cut leaves incomplete go too; null texts stay null.
+    """
+    spans = kept(repeated_spans(docs, length, batches), "repeats").withColumnRenamed("doc_id", "_of")
+    size = spans.agg(F.sum(F.size("starts"))).first()[0] or 0
+    columns = docs.columns
+
+    def strip(batches):
+        for block in text_blocks(batches):
+            valid, starts, ends = (x.to_pylist() for x in (block.rows.column("text").is_valid(),
+                                                           block.rows.column("starts"), block.rows.column("ends")))
+            texts = [_rest(block.data[a:b], *spans).decode(errors="ignore") if has_text else None
+                     for has_text, a, b, *spans in zip(valid, block.offsets, block.offsets[1:], starts, ends)]
+            texts = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([texts if c == "text" else block.rows.column(c) for c in columns], columns)
+
+    return docs.join(bounded(spans, size), F.col("doc_id") == F.col("_of"), "left").mapInArrow(strip, docs.schema)
+
+
 def documents_without_repeats(spark, base_dir: str) -> DataFrame:
     """All documents without byte strings of 400 or more that also occur elsewhere, as sizes and a digest."""
     removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda x, y: x + y)

@@ -180,6 +180,21 @@ class ToxicityModel:
         return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+    def accepted(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+        """The rows of ``docs`` that score below ``threshold``, with all columns."""
+        model = self
+
+        def accept(batches):
+            hits = _hits(model.terms) if len(model.terms) else None
+            for block in text_blocks(batches):
+                row, at, times = hits(block) if hits else (np.zeros(0, np.int64),) * 3
+                votes = _votes(row, at, times, len(block), len(model.terms))
+                value = 1 / (1 + np.exp(-(votes @ model.weights + model.bias)))
+                yield block.rows.filter(pa.array(value < threshold))
+
+        return docs.mapInArrow(accept, docs.schema)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic 0 or 1; null labels and unknown documents are ignored).
 
