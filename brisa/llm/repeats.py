@@ -1,7 +1,7 @@
 """Removal of long repeated byte strings with a growing family of suffix indexes.
 
 A full suffix array of a corpus is several times its size, so suffixes are
-sampled: in every stretch of ``length`` bytes the 16-byte string with the least
+sampled: in every stretch of ``length`` bytes the short string with the least
 hash marks one suffix. Equal stretches mark it at the same place, so two equal
 stretches always meet at the suffixes that begin with that string. A batch of
 documents becomes one sorted level of the index; it is scanned against the
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from brisa.llm.blocks import RangeHash, complete_runs, mix, ranges, run_starts, text_blocks
 from brisa.llm.tables import bounded, documents, fold, kept
 
-HEAD = 16                 # bytes whose hash orders the suffixes
+HEAD_PART = 8             # suffixes are ordered by the hash of their first length / 8 bytes
 PLACE_BITS = 24           # a text is sampled in pieces of at most 2^24 bytes
 TASK_STRETCHES = 50_000   # suffixes with one head that a task compares at once
 
@@ -41,11 +41,11 @@ def _sampled(data: np.ndarray, offsets: np.ndarray, length: int):
     """Sampled suffixes of a block: row, place, first and last start of the stretches that chose it, two hashes."""
     if len(data) < length:
         return None
-    hashes = RangeHash(data)
-    at = np.arange(len(data) - HEAD + 1)
-    head = hashes(at, at + HEAD)
+    hashes, opening = RangeHash(data), max(length // HEAD_PART, 1)
+    at = np.arange(len(data) - opening + 1)
+    head = hashes(at, at + opening)
     key = head & np.uint64(~((1 << PLACE_BITS) - 1) & (2**64 - 1)) | at.astype(np.uint64)
-    chosen = (_sliding_least(key, length - HEAD + 1) & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    chosen = (_sliding_least(key, length - opening + 1) & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     count = np.maximum(np.diff(offsets) - length + 1, 0)
     row, start = ranges(offsets[:-1], count)
     if not len(row):
