@@ -179,3 +179,14 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         high = max(int(np.searchsorted(ends, done + limit, "right")), low + 1)
         yield slice(low, high)
         low = high
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of each ``width`` consecutive values."""
+    n = len(values)
+    padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    padded[:n] = values
+    cells = padded.reshape(-1, width)
+    before = np.minimum.accumulate(cells, axis=1).ravel()
+    after = np.minimum.accumulate(cells[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(after[: n - width + 1], before[width - 1: n])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.llm.blocks import RangeHash, complete_runs, mix, ranges, run_starts, text_blocks
+from brisa.llm.blocks import RangeHash, complete_runs, mix, ranges, run_starts, sliding_least, text_blocks
 from brisa.llm.tables import bounded, documents, fold, kept
 
 HEAD_PART = 8             # suffixes are ordered by the hash of their first length / 8 bytes
@@ -26,17 +26,6 @@ PLACE_BITS = 24           # a text is sampled in pieces of at most 2^24 bytes
 TASK_STRETCHES = 50_000   # suffixes with one head that a task compares at once
 
 
-def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
-    """Least of each ``width`` consecutive values."""
-    n = len(values)
-    padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[:n] = values
-    cells = padded.reshape(-1, width)
-    before = np.minimum.accumulate(cells, axis=1).ravel()
-    after = np.minimum.accumulate(cells[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(after[: n - width + 1], before[width - 1: n])
-
-
 def _sampled(data: np.ndarray, offsets: np.ndarray, length: int):
     """Sampled suffixes of a block: row, place, first and last start of the stretches that chose it, two hashes."""
     if len(data) < length:
@@ -45,7 +34,7 @@ def _sampled(data: np.ndarray, offsets: np.ndarray, length: int):
     at = np.arange(len(data) - opening + 1)
     head = hashes(at, at + opening)
     key = head & np.uint64(~((1 << PLACE_BITS) - 1) & (2**64 - 1)) | at.astype(np.uint64)
-    chosen = (_sliding_least(key, length - opening + 1) & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    chosen = (sliding_least(key, length - opening + 1) & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     count = np.maximum(np.diff(offsets) - length + 1, 0)
     row, start = ranges(offsets[:-1], count)
     if not len(row):
