@@ -6,6 +6,11 @@ share a shingle within a short prefix of each. Sets with equal prefix and size
 form one group; groups meet in the lists of their prefix shingles, group pairs
 that fail on size or position are dropped, and the members of the others are
 verified exactly.
+
+Single shingles are shared by chance, the more the larger the corpus. Lists are
+therefore kept for pairs of neighbours in the order. A shingle that one of two
+sets lacks parts at most two such pairs, so a prefix of twice the length still
+holds a pair that linked sets share.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from brisa.llm.blocks import complete_runs, mix, portions, ranges, run_starts, s
 from brisa.llm.components import connected_components, forest
 from brisa.llm.tables import bounded, documents, kept
 
-SKETCH_BITS = 1024
+SKETCH_BITS = 1024         # at least; larger sets have larger sketches
 COMMON_TOKENS = 65_536     # shingles moved to the end of the order; any order gives the same links
 COMMON_FROM = 32           # documents that hold a shingle before it counts as common
 LIST_MEMBERS = 2_048       # a longer list of documents is compared in tiles of two parts of this size
@@ -42,10 +47,11 @@ def _set_id(found: np.ndarray) -> np.ndarray:
     return mix(np.array([mix(found).sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0]
 
 
-def _sketch(found: np.ndarray) -> bytes:
-    """Parity of the shingles in each of SKETCH_BITS buckets: two sketches differ in no more bits than the sets
-    differ in shingles."""
-    odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+def _sketch(found: np.ndarray, bits: int | None = None) -> bytes:
+    """Parity of the shingles in each of some buckets: two sketches differ in no more bits than the sets differ in
+    shingles."""
+    bits = bits or max(SKETCH_BITS, 1 << (min(len(found), 1 << 17) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
@@ -84,7 +90,8 @@ def _profile(size: int):
 
 
 def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
-    """One row for each prefix shingle of each document; common ones carry the set's sketch and are dealt to tiles.
+    """One row for each neighbouring pair of prefix shingles; pairs of common ones carry the set's sketch and are dealt
+    to tiles.
 
     ``common`` holds the common shingles, ``held`` the documents of each, both sorted by shingle.
     """
@@ -101,7 +108,7 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
             if not len(found):
                 continue
             set_id = _set_id(found)
-            if set_id in seen:     # a copy within the same task adds nothing
+            if len(found) < 2 or set_id in seen:     # single shingles link with copies only; a copy adds nothing
                 continue
             seen.add(set_id)
             if len(seen) > 500_000:
@@ -110,13 +117,14 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
             at = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
             is_common = common[at] == found if len(common) else np.zeros(len(found), bool)
             order[is_common] = np.uint64(1 << 63) + rank[at[is_common]]
-            length = len(found) - -(-percent * len(found) // 100) + 1
+            length = min(2 * (100 - percent) * len(found) // 100 + 2, len(found))
             head = np.argpartition(order, length - 1)[:length] if length < len(found) else np.arange(len(found))
             head = head[np.argsort(order[head])]
             group = mix(np.array([mix(found[head]).sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0]
-            cells, places = found[head], np.arange(length)
-            copies = np.ones(length, np.int64)
-            split = np.where(is_common[head], parts[at[head]] if len(common) else 1, 1)
+            cells, places = mix(found[head[:-1]]) + found[head[1:]], np.arange(length - 1)
+            copies = np.ones(length - 1, np.int64)
+            both = is_common[head[:-1]] & is_common[head[1:]]
+            split = np.where(both, np.minimum(parts[at[head[:-1]]], parts[at[head[1:]]]) if len(common) else 1, 1)
             if (split > 1).any():
                 out, own = [], []
                 for k, n in enumerate(split):
@@ -128,8 +136,8 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
             else:
                 cells = mix(cells)
             places = np.repeat(places, copies)
-            sketched = np.repeat(is_common[head], copies)
-            sketch = _sketch(found) if sketched.any() else None
+            sketched = np.repeat(both, copies)
+            sketch = _sketch(found, SKETCH_BITS) if sketched.any() else None
             n = len(cells)
             for column, values in zip(columns, (cells.view(np.int64), np.full(n, set_id), np.full(n, group),
                                                 np.full(n, len(found), np.int32), places.astype(np.int32))):
@@ -180,7 +188,7 @@ def _meet(percent: int):
             x += part.start
             a, b = head[x], head[y]
             # Members of one group share the whole prefix: they pair up in the list of its first shingle only.
-            fits = np.where(x == y, (place[a] == 0) & (members[x] > 1), _near(percent, size[a], size[b], place[a] + place[b])
+            fits = np.where(x == y, (place[a] == 0) & (members[x] > 1), _near(percent, size[a], size[b], np.abs(place[a] - place[b]))
                             & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])))
             x, y = x[fits], y[fits]
             for some in portions(members[x] * members[y], 200_000):
@@ -220,11 +228,17 @@ def _screen(percent: int):
 
     def screen(batches):
         for batch in batches:
-            if batch.num_rows:
-                a, b = (_bits(batch.column(c).to_pylist()) for c in ("sketch_a", "sketch_b"))
+            sketches = [batch.column(c) for c in ("sketch_a", "sketch_b")]
+            widths = np.column_stack([pc.binary_length(one).to_numpy() for one in sketches])
+            for width in np.unique(widths, axis=0):
+                same = pa.array((widths == width).all(axis=1))
+                rows, least = batch.filter(same), int(width.min()) // 8
+                # The wider sketch folds to the size of the other one.
+                a, b = (np.bitwise_xor.reduce(_bits(rows.column(c).to_pylist()).reshape(rows.num_rows, -1, least), axis=1)
+                        for c in ("sketch_a", "sketch_b"))
                 differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-                near = _near(percent, batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy(), differ)
-                yield batch.select(["a", "b"]).filter(pa.array(near))
+                near = _near(percent, rows.column("size_a").to_numpy(), rows.column("size_b").to_numpy(), differ)
+                yield rows.select(["a", "b"]).filter(pa.array(near))
 
     return screen
 
@@ -292,7 +306,10 @@ def ngram_join(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable by
     links. Null, empty and blank texts have no shingles and link with nothing;
     repeated texts always share a component; an empty table gives no rows.
+    ``percent`` must be 70 or more.
     """
+    if percent < 70:
+        raise ValueError("prefixes of neighbouring pairs need a similarity of at least 70 %")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profile, fields = _profile(size)
