@@ -98,7 +98,7 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
     rank = np.empty(len(common), np.uint64)
     rank[np.argsort(held, kind="stable")] = np.arange(len(common), dtype=np.uint64)
     parts = -(-held // LIST_MEMBERS)
-    fields = "cell long, set_id long, group_id long, size int, place int, sketch binary"
+    fields = "cell long, set_id long, group_id long, size int, place int, before int, sketch binary"
     names = [f.split()[0] for f in fields.split(", ")]
 
     def postings(batches):
@@ -122,6 +122,7 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
             head = head[np.argsort(order[head])]
             group = mix(np.array([mix(found[head]).sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0]
             cells, places = mix(found[head[:-1]]) + found[head[1:]], np.arange(length - 1)
+            before = np.append(np.uint64(0), cells[:-1]).astype(np.uint32).view(np.int32)
             copies = np.ones(length - 1, np.int64)
             both = is_common[head[:-1]] & is_common[head[1:]]
             split = np.where(both, np.minimum(parts[at[head[:-1]]], parts[at[head[1:]]]) if len(common) else 1, 1)
@@ -135,22 +136,22 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
                 cells, copies = np.concatenate(out), np.array(own)
             else:
                 cells = mix(cells)
-            places = np.repeat(places, copies)
+            places, before = np.repeat(places, copies), np.repeat(before, copies)
             sketched = np.repeat(both, copies)
             sketch = _sketch(found, SKETCH_BITS) if sketched.any() else None
             n = len(cells)
             for column, values in zip(columns, (cells.view(np.int64), np.full(n, set_id), np.full(n, group),
-                                                np.full(n, len(found), np.int32), places.astype(np.int32))):
+                                                np.full(n, len(found), np.int32), places.astype(np.int32), before)):
                 column.append(values)
-            columns[5].extend(sketch if s else None for s in sketched)
+            columns[6].extend(sketch if s else None for s in sketched)
             pending += n
             if pending > 50_000:
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.concatenate(c)) for c in columns[:5]), pa.array(columns[5], pa.binary())], names)
+                    [*(pa.array(np.concatenate(c)) for c in columns[:6]), pa.array(columns[6], pa.binary())], names)
                 columns, pending = [[] for _ in names], 0
         if pending:
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(np.concatenate(c)) for c in columns[:5]), pa.array(columns[5], pa.binary())], names)
+                [*(pa.array(np.concatenate(c)) for c in columns[:6]), pa.array(columns[6], pa.binary())], names)
 
     return postings, fields
 
@@ -172,11 +173,12 @@ def _meet(percent: int):
     """
 
     def near_pairs(rows: pa.Table):
-        cell, group, set_id, size, place = (rows[c].to_numpy() for c in ("cell", "group_id", "set_id", "size", "place"))
+        cell, group, set_id, size, place, before = (
+            rows[c].to_numpy() for c in ("cell", "group_id", "set_id", "size", "place", "before"))
         order = np.lexsort((set_id, group, cell))
         order = order[run_starts(cell[order], group[order], set_id[order])]
         cell, group, set_id = cell[order], group[order], set_id[order]
-        size, place = size[order].astype(np.int64), place[order].astype(np.int64)
+        size, place, before = size[order].astype(np.int64), place[order].astype(np.int64), before[order]
         head = run_starts(cell, group)                     # the groups of each list
         members = np.diff(np.append(head, len(cell)))
         first = run_starts(cell[head])
@@ -187,9 +189,11 @@ def _meet(percent: int):
             x, y = ranges(np.arange(len(head))[part], later[part])
             x += part.start
             a, b = head[x], head[y]
-            # Members of one group share the whole prefix: they pair up in the list of its first shingle only.
-            fits = np.where(x == y, (place[a] == 0) & (members[x] > 1), _near(percent, size[a], size[b], np.abs(place[a] - place[b]))
-                            & (100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])))
+            # Sets that also share the pair before this one have met in its list.
+            fits = (before[a] != before[b]) | (place[a] + place[b] == 0)
+            fits &= (x != y) | (members[x] > 1)
+            fits &= _near(percent, size[a], size[b], np.abs(place[a] - place[b]))
+            fits &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
             x, y = x[fits], y[fits]
             for some in portions(members[x] * members[y], 200_000):
                 of, inner = ranges(np.zeros(len(x[some]), np.int64), (members[x] * members[y])[some])
