@@ -23,6 +23,7 @@ from brisa.sources.tables import table_path
 
 TRAINING_ROWS = 20_000     # labelled rows that the model is fitted on, picked by a hash of doc_id
 CANDIDATE_TERMS = 65_536   # terms looked at: the most frequent ones of toxic training rows
+COMPETING_TERMS = 8_192    # of those, the ones that rarely occur in clean rows
 MOST_TERMS = 256
 STEMS = (4, 5, 6, 7, 8)          # a term is a whole word or its first bytes
 THRESHOLD = 0.3
@@ -76,21 +77,17 @@ def _hit_rows(known: np.ndarray):
     return rows
 
 
-def _cover(doc: np.ndarray, at: np.ndarray, clean: np.ndarray, toxic_rows: int, clean_rows: int) -> np.ndarray:
-    """Few precise terms that together occur in most toxic rows.
+def _cover(doc: np.ndarray, at: np.ndarray, terms: int, least: int) -> np.ndarray:
+    """Few terms that together occur in most of the listed rows, each in at least ``least`` that the others miss.
 
     Taking terms only for rows that no chosen term covers passes over words that
     merely come along in copies of one toxic text.
     """
-    if not len(doc):
-        return np.zeros(0, np.int64)
     _, doc = np.unique(doc, return_inverse=True)
-    held = np.bincount(at, minlength=len(clean))
-    precise = held / max(toxic_rows, 1) > 20 * (clean + 0.2) / max(clean_rows, 1)
-    doc, at = doc[precise[at]], at[precise[at]]
-    least, chosen, open_ = max(2, toxic_rows // 500), [], np.ones(len(doc), bool)
+    held = np.bincount(at, minlength=terms)
+    chosen, open_ = [], np.ones(len(doc), bool)
     while len(chosen) < MOST_TERMS:
-        gain = np.bincount(at[open_], minlength=len(clean))
+        gain = np.bincount(at[open_], minlength=terms)
         best = int(np.lexsort((held, gain))[-1])
         if gain[best] < least:
             break
@@ -209,21 +206,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     frequent = (rows.where("toxic = 1").select("text").mapInArrow(_term_rows, "term long, held long")
                 .groupBy("term").agg(F.sum("held").alias("held")).where("held > 1")
                 .orderBy(F.desc("held"), "term").limit(CANDIDATE_TERMS).toPandas())
-    known = np.sort(frequent["term"].to_numpy(np.int64).view(np.uint64))
-    at = np.zeros(0, np.int64)
+    known, toxic = frequent["term"].to_numpy(np.int64).view(np.uint64), frequent["held"].to_numpy(float)
+    order = np.argsort(known)
+    known, toxic = known[order], toxic[order]
+    terms = known[:0]
     if len(known):
         fields = "doc_id long, toxic int, at long"
         held = rows.where("toxic = 0").mapInArrow(_hit_rows(known), fields).groupBy("at").count().toPandas()
         clean = np.zeros(len(known))
         clean[held["at"].to_numpy(np.int64)] = held["count"]
-        # Terms that are as common in clean rows can't be chosen and stay where they are.
-        rare = np.flatnonzero(clean <= 0.05 * number.get(0, 0))
-        pairs = rows.where("toxic = 1").mapInArrow(_hit_rows(known[rare]), fields).select("doc_id", "at").toPandas() \
-            if len(rare) else None
-        if pairs is not None:
-            at = rare[_cover(pairs["doc_id"].to_numpy(), pairs["at"].to_numpy(np.int64), clean[rare],
-                             number.get(1, 0), number.get(0, 0))]
-    terms = known[at]
+        precise = toxic / number.get(1, 1) > 20 * (clean + 0.2) / max(number.get(0, 0), 1)
+        # Of the precise terms, the most frequent ones compete for the toxic rows.
+        known = np.sort(known[np.lexsort((known, -toxic * precise))[: min(COMPETING_TERMS, int(precise.sum()))]])
+    if len(known):
+        pairs = rows.where("toxic = 1").mapInArrow(_hit_rows(known), fields).select("doc_id", "at").toPandas()
+        terms = known[_cover(pairs["doc_id"].to_numpy(), pairs["at"].to_numpy(np.int64), len(known),
+                             max(2, number.get(1, 0) // 500))]
     if not len(terms):
         return ToxicityModel(terms, np.zeros(3), -5.0)
 
