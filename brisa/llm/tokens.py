@@ -9,7 +9,7 @@ from itertools import chain, filterfalse
 import numpy as np
 from pyspark.sql import SparkSession
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000     # a worker remembers up to twice as many, the ones in use for longer
 _encoders: dict[bytes, "Encoder"] = {}
 
 
@@ -28,6 +28,7 @@ class Encoder:
         self._break = self._encode("\n")
         # Ids by word; words after a line break keep it in front. None: has to be seen in its surroundings.
         self._known: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
@@ -48,13 +49,15 @@ class Encoder:
                     self._break.tobytes() + data[4 * start: 4 * end]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        if len(self._known) > CACHED_WORDS:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         split = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
         new = set(filterfalse(known.__contains__, chain.from_iterable(split)))
-        if new:
-            self._learn(list(new))
+        again = new.intersection(older)
+        known.update((word, older[word]) for word in again)
+        if len(new) > len(again):
+            self._learn(list(new - again))
         out: list[bytes] = []
         for text, words in zip(texts, split):
             try:
