@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from hashlib import blake2b
-from itertools import chain, filterfalse
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-CACHED_WORDS = 200_000     # a worker remembers up to twice as many, the ones in use for longer
+CACHED_WORDS = 250_000     # a worker remembers up to twice as many, the ones in use for longer
+AROUND = ""
 _encoders: dict[bytes, "Encoder"] = {}
 
 
@@ -26,18 +27,29 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._break = self._encode("\n")
-        # Ids by word; words after a line break keep it in front. None: has to be seen in its surroundings.
-        self._known: dict[str, bytes | None] = {}
-        self._older: dict[str, bytes | None] = {}
+        self._marks = {mark: self._encode(mark).tobytes() for mark in ",."}
+        # Ids by word; words after a line break keep it in front. AROUND: has to be seen in its surroundings.
+        self._known: dict[str, bytes | str] = {}
+        self._older: dict[str, bytes | str] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
         return np.array(found.ids, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
+        """Remember new words. A comma or full stop behind a letter is a piece of its own, so the word before it will do."""
+        marked = [w for w in words if w[-1:] in self._marks and w[-2:-1].isalpha()]
+        bare = {w[:-1] for w in marked}
+        self._known.update((w, self._older[w]) for w in bare if w in self._older)
+        self._encode_words(list(words.difference(marked) | bare.difference(self._known)))
+        for word in marked:
+            ids = self._known[word[:-1]]
+            self._known[word] = AROUND if ids == AROUND else ids + self._marks[word[-1]]
+
+    def _encode_words(self, words: list[str]) -> None:
         plain = [w for w in words if w.lstrip("\n") and not w[-1].isspace()
                  and not (w[1:] if w[0] == "\n" else w)[0].isspace()]
-        self._known.update(dict.fromkeys(words))
+        self._known.update(dict.fromkeys(words, AROUND))
         for low in range(0, len(plain), 20_000):
             some = plain[low: low + 20_000]
             ids = self._encode("\n".join(w[1:] if w[0] == "\n" else " " + w for w in some))
@@ -53,16 +65,24 @@ class Encoder:
             self._known, self._older = {}, self._known
         known, older = self._known, self._older
         split = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
-        new = set(filterfalse(known.__contains__, chain.from_iterable(split)))
-        again = new.intersection(older)
-        known.update((word, older[word]) for word in again)
-        if len(new) > len(again):
-            self._learn(list(new - again))
+        words = list(chain.from_iterable(split))
+        ids = list(map(known.get, words))
+        gaps = [i for i, found in enumerate(ids) if found is None]
+        if gaps:
+            new = {words[i] for i in gaps}
+            again = new.intersection(older)
+            known.update((word, older[word]) for word in again)
+            if len(new) > len(again):
+                self._learn(new - again)
+            for i in gaps:
+                ids[i] = known[words[i]]
         out: list[bytes] = []
-        for text, words in zip(texts, split):
+        end = 0
+        for text, own in zip(texts, split):
+            start, end = end, end + len(own)
             try:
-                out.append(b"".join(map(known.__getitem__, words))[4:])
-            except TypeError:      # a word that is None
+                out.append(b"".join(ids[start:end])[4:])
+            except TypeError:      # a word that needs its surroundings
                 out.append(self._encode(text).tobytes())
         return out
 
