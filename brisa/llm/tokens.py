@@ -3,17 +3,76 @@
 from __future__ import annotations
 
 import os
+from array import array
 from hashlib import blake2b
-from itertools import chain
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 CACHED_WORDS = 250_000     # a worker remembers up to twice as many, the ones in use for longer
-AROUND = ""
+MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"      # ASCII marks that never join the letters before them
 _encoders: dict[bytes, "Encoder"] = {}
 
 
+def byte_letters() -> dict[int, int]:
+    """The printable letter that byte-level vocabularies write for each byte."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {byte: byte for byte in plain} | {byte: 256 + n for n, byte in enumerate(others)}
+
+
+class NeedsSurroundings(Exception):
+    """A word whose ids depend on the blanks around it."""
+
+
+def id_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
+class WordIds(dict):
+    """Ids of words by word, worked out when first asked for.
+
+    A word stands for itself behind a space; words after a line break keep it in front.
+    """
+
+    def __init__(self, tokenizer, older: dict[str, bytes]):
+        super().__init__()
+        self._tokenizer, self._model, self._older = tokenizer, tokenizer.model, older
+        self._letters = byte_letters()
+        self._space = chr(self._letters[0x20])
+        self._break = self.encode("\n")
+        self._marks: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        return id_bytes(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._ids(word)
+        self[word] = ids
+        return ids
+
+    def _ids(self, word: str) -> bytes:
+        broken = word[:1] == "\n"
+        inner = word[1:] if broken else word
+        letters = inner.rstrip(MARKS)
+        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+            # The tokenizer keeps a run of letters in one piece and the marks behind it in another.
+            if len(letters) < len(inner):
+                marks = inner[len(letters):]
+                if marks not in self._marks:
+                    self._marks[marks] = self.encode(marks)
+                return self[word[: -len(marks)]] + self._marks[marks]
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self._letters)
+            if broken:
+                return self._break + id_bytes([token.id for token in self._model.tokenize(letters)])
+            return id_bytes([token.id for token in self._model.tokenize(self._space + letters)])
+        if not inner or inner[0].isspace() or inner[-1].isspace():
+            raise NeedsSurroundings(word)
+        return self.encode(word if broken else " " + word)
+
+
 class Encoder:
     """Encode texts to little-endian unsigned 32-bit ids.
 
@@ -26,65 +85,20 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._break = self._encode("\n")
-        self._marks = {mark: self._encode(mark).tobytes() for mark in ",."}
-        # Ids by word; words after a line break keep it in front. AROUND: has to be seen in its surroundings.
-        self._known: dict[str, bytes | str] = {}
-        self._older: dict[str, bytes | str] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-        return np.array(found.ids, np.uint32)
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember new words. A comma or full stop behind a letter is a piece of its own, so the word before it will do."""
-        marked = [w for w in words if w[-1:] in self._marks and w[-2:-1].isalpha()]
-        bare = {w[:-1] for w in marked}
-        self._known.update((w, self._older[w]) for w in bare if w in self._older)
-        self._encode_words(list(words.difference(marked) | bare.difference(self._known)))
-        for word in marked:
-            ids = self._known[word[:-1]]
-            self._known[word] = AROUND if ids == AROUND else ids + self._marks[word[-1]]
-
-    def _encode_words(self, words: list[str]) -> None:
-        plain = [w for w in words if w.lstrip("\n") and not w[-1].isspace()
-                 and not (w[1:] if w[0] == "\n" else w)[0].isspace()]
-        self._known.update(dict.fromkeys(words, AROUND))
-        for low in range(0, len(plain), 20_000):
-            some = plain[low: low + 20_000]
-            ids = self._encode("\n".join(w[1:] if w[0] == "\n" else " " + w for w in some))
-            cuts = np.flatnonzero(ids == self._break[0])
-            starts, ends, data = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], ids.tobytes()
-            for word, start, end in zip(some, starts, ends, strict=True):
-                # With the break before it where the word has one.
-                self._known[word] = data[4 * start: 4 * end] if word[0] != "\n" else \
-                    self._break.tobytes() + data[4 * start: 4 * end]
+        self._known = WordIds(self._tokenizer, {})
+        self._break = len(self._known.encode("\n"))
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, text: str) -> bytes:
         if len(self._known) > CACHED_WORDS:
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        split = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
-        words = list(chain.from_iterable(split))
-        ids = list(map(known.get, words))
-        gaps = [i for i, found in enumerate(ids) if found is None]
-        if gaps:
-            new = {words[i] for i in gaps}
-            again = new.intersection(older)
-            known.update((word, older[word]) for word in again)
-            if len(new) > len(again):
-                self._learn(new - again)
-            for i in gaps:
-                ids[i] = known[words[i]]
-        out: list[bytes] = []
-        end = 0
-        for text, own in zip(texts, split):
-            start, end = end, end + len(own)
-            try:
-                out.append(b"".join(ids[start:end])[4:])
-            except TypeError:      # a word that needs its surroundings
-                out.append(self._encode(text).tobytes())
-        return out
+            self._known = WordIds(self._tokenizer, dict(self._known))
+        words = ("\n" + text).replace("\n", " \n").split(" ")
+        try:
+            return b"".join(map(self._known.__getitem__, words[1:]))[self._break:]
+        except NeedsSurroundings:
+            return self._known.encode(text)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        return [self._encode(text) for text in texts]
 
 
 def tokenizer_file(path: str | None = None) -> str:
