@@ -32,6 +32,7 @@ COMMON_TOKENS = 65_536     # shingles moved to the end of the order; any order g
 COMMON_FROM = 32           # documents that hold a shingle before it counts as common
 LIST_MEMBERS = 2_048       # a longer list of documents is compared in tiles of two parts of this size
 VERIFY_SHINGLES = 2_000_000
+RECENT = 4                 # lists before a place that it remembers, to list sets once that meet often; an even number
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int):
@@ -98,7 +99,8 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
     rank = np.empty(len(common), np.uint64)
     rank[np.argsort(held, kind="stable")] = np.arange(len(common), dtype=np.uint64)
     parts = -(-held // LIST_MEMBERS)
-    fields = "cell long, set_id long, group_id long, size int, place int, before int, sketch binary"
+    recent = [f"before_{k}" for k in range(RECENT // 2)]          # two lists in each number
+    fields = f"cell long, set_id long, group_id long, size int, place int, {' long, '.join(recent)} long, sketch binary"
     names = [f.split()[0] for f in fields.split(", ")]
 
     def postings(batches):
@@ -122,7 +124,10 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
             head = head[np.argsort(order[head])]
             group = mix(np.array([mix(found[head]).sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0]
             cells, places = mix(found[head[:-1]]) + found[head[1:]], np.arange(length - 1)
-            before = np.append(np.uint64(0), cells[:-1]).astype(np.uint32).view(np.int32)
+            before = np.full((length - 1, RECENT), group.view(np.uint64).astype(np.uint32))
+            for k in range(1, RECENT + 1):
+                before[k:, k - 1] = cells[:-k].astype(np.uint32)
+            before = before.view(np.int64)
             copies = np.ones(length - 1, np.int64)
             both = is_common[head[:-1]] & is_common[head[1:]]
             split = np.where(both, np.minimum(parts[at[head[:-1]]], parts[at[head[1:]]]) if len(common) else 1, 1)
@@ -136,22 +141,22 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
                 cells, copies = np.concatenate(out), np.array(own)
             else:
                 cells = mix(cells)
-            places, before = np.repeat(places, copies), np.repeat(before, copies)
+            places, before = np.repeat(places, copies), np.repeat(before, copies, axis=0)
             sketched = np.repeat(both, copies)
             sketch = _sketch(found, SKETCH_BITS) if sketched.any() else None
             n = len(cells)
             for column, values in zip(columns, (cells.view(np.int64), np.full(n, set_id), np.full(n, group),
-                                                np.full(n, len(found), np.int32), places.astype(np.int32), before)):
+                                                np.full(n, len(found), np.int32), places.astype(np.int32), *before.T)):
                 column.append(values)
-            columns[6].extend(sketch if s else None for s in sketched)
+            columns[-1].extend(sketch if s else None for s in sketched)
             pending += n
             if pending > 50_000:
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.concatenate(c)) for c in columns[:6]), pa.array(columns[6], pa.binary())], names)
+                    [*(pa.array(np.concatenate(c)) for c in columns[:-1]), pa.array(columns[-1], pa.binary())], names)
                 columns, pending = [[] for _ in names], 0
         if pending:
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(np.concatenate(c)) for c in columns[:6]), pa.array(columns[6], pa.binary())], names)
+                [*(pa.array(np.concatenate(c)) for c in columns[:-1]), pa.array(columns[-1], pa.binary())], names)
 
     return postings, fields
 
@@ -173,8 +178,9 @@ def _meet(percent: int):
     """
 
     def near_pairs(rows: pa.Table):
-        cell, group, set_id, size, place, before = (
-            rows[c].to_numpy() for c in ("cell", "group_id", "set_id", "size", "place", "before"))
+        cell, group, set_id, size, place = (
+            rows[c].to_numpy() for c in ("cell", "group_id", "set_id", "size", "place"))
+        before = np.column_stack([rows[f"before_{k}"].to_numpy() for k in range(RECENT // 2)]).view(np.int32)
         order = np.lexsort((set_id, group, cell))
         order = order[run_starts(cell[order], group[order], set_id[order])]
         cell, group, set_id = cell[order], group[order], set_id[order]
@@ -189,11 +195,15 @@ def _meet(percent: int):
             x, y = ranges(np.arange(len(head))[part], later[part])
             x += part.start
             a, b = head[x], head[y]
-            # Sets that also share the pair before this one have met in its list.
-            fits = (before[a] != before[b]) | (place[a] + place[b] == 0)
-            fits &= (x != y) | (members[x] > 1)
+            fits = (x != y) | (members[x] > 1) & (place[a] == 0)
             fits &= _near(percent, size[a], size[b], np.abs(place[a] - place[b]))
             fits &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+            x, y, a, b = x[fits], y[fits], a[fits], b[fits]
+            # Groups that also share a list shortly before this one have met there.
+            met = np.zeros(len(x), bool)
+            for k in range(RECENT):
+                met |= (before[a, k, None] == before[b]).any(axis=1)
+            fits = ~met | (x == y)
             x, y = x[fits], y[fits]
             for some in portions(members[x] * members[y], 200_000):
                 of, inner = ranges(np.zeros(len(x[some]), np.int64), (members[x] * members[y])[some])
