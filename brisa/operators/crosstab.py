@@ -59,6 +59,22 @@ def percentile_cut(totals: DataFrame, column: str, pct: float) -> Column:
     return totals.select(F.percentile(F.col(column), F.lit(pct / 100.0))).scalar()
 
 
+def above_own_cut(counts: DataFrame, group: str, pct: float, value: str = "n") -> DataFrame:
+    """Rows whose value is strictly above the ``pct``-th percentile of their own group.
+
+    The percentile interpolates linearly at position pct / 100 * (m - 1) of the m
+    ascending values; the division comes last, so whole positions stay whole.
+    """
+    w = Window.partitionBy(group)
+    at = F.row_number().over(w.orderBy(value)) - 1
+    position = F.lit(pct) * (F.count(F.lit(1)).over(w) - 1) / 100
+    placed = counts.withColumns({"_at": at, "_position": position})
+    low = F.max(F.when(F.col("_at") == F.floor("_position"), F.col(value))).over(w)
+    high = F.max(F.when(F.col("_at") == F.ceil("_position"), F.col(value))).over(w)
+    cut = low + (F.col("_position") - F.floor("_position")) * (high - low)
+    return placed.withColumn("_cut", cut).where(F.col(value) > F.col("_cut")).select(counts.columns)
+
+
 def scaled_within(cells: DataFrame, group: str, value: str = "n", out: str = "scaled") -> DataFrame:
     """(v - min) / (max - min) within each group; null when the group is constant."""
     w = Window.partitionBy(group)

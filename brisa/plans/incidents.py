@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.dates import day_bucket, parse_mdy
-from brisa.operators.crosstab import (crosstab, dimension_values, percentile_cut, scaled_within,
+from brisa.operators.crosstab import (above_own_cut, crosstab, dimension_values, percentile_cut, scaled_within,
                                       share_within, zero_filled, zscore_within)
+from brisa.operators.linkage import average_linkage
 from brisa.operators.relational import count_by, top_k
 from brisa.operators.series import pairwise_correlation, profile_distances
 from brisa.session import job_dir
@@ -209,6 +210,22 @@ def heavy_crosstab(spark: SparkSession, base_dir: str, pct: float = 98) -> DataF
     return _heavy_cells(_district_rows(spark, base_dir), pct).select("descript", "pd_district", "n", "total")
 
 
+DISTRICT_HEAVY_CROSSTAB_SQL = """
+WITH c AS (SELECT descript, pd_district, COUNT(*) AS n FROM incidents
+           WHERE pd_district IS NOT NULL AND descript IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT pd_district, list_sort(list(n)) AS v, 98 * (COUNT(*) - 1) AS p FROM c GROUP BY 1),
+t AS (SELECT pd_district, v[p // 100 + 1] AS low, v[(p + 99) // 100 + 1] AS high, (p % 100) / 100.0 AS part FROM l)
+SELECT descript, pd_district, n FROM c JOIN t USING (pd_district) WHERE n > low + part * (high - low)
+"""
+
+
+def district_heavy_crosstab(spark: SparkSession, base_dir: str, pct: float = 98) -> DataFrame:
+    """Counts of the descriptions that are above the ``pct`` percentile of their own district."""
+    rows = _district_rows(spark, base_dir).where(F.col("descript").isNotNull())
+    counts = rows.groupBy("descript", "pd_district").agg(F.count(F.lit(1)).alias("n"))
+    return above_own_cut(counts, "pd_district", pct)
+
+
 INCIDENT_CATEGORY_TIMESERIES_SQL = f"""
 WITH {_MONTHS_CTE},
 t AS (SELECT descript, COUNT(*) AS total FROM mm GROUP BY 1),
@@ -314,6 +331,15 @@ def drug_family_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return zero_filled(counts, grid, ["family", "pd_district"])
 
 
+def drug_heatmap_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges of the drug families, and of the districts, by average linkage of their scaled incident profiles."""
+    cells = scaled_within(drug_family_totals(spark, base_dir), "pd_district").withColumn(
+        "scaled", F.coalesce("scaled", F.lit(0.0)))
+    axes = [cells.select(F.lit(axis).alias("axis"), F.col(item).alias("item"), F.col(other).alias("feature"), "scaled")
+            for axis, item, other in (("family", "family", "pd_district"), ("district", "pd_district", "family"))]
+    return average_linkage(axes[0].unionByName(axes[1]), "axis", "item", "feature", "scaled")
+
+
 DRUG_FAMILY_CORRELATION_SQL = f"""
 WITH s AS ({DRUG_FAMILY_TIMESERIES_SQL})
 SELECT a.family AS family_a, b.family AS family_b,

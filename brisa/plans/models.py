@@ -3,6 +3,8 @@ and SVR, neural network, boosting, k-means, DBSCAN and the silhouette score."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from brisa.operators.bayes import fit_gaussian_nb, skewed_priors
 from brisa.operators.boosting import adaboost_nb
 from brisa.operators.clustering import dbscan, silhouette
 from brisa.operators.kernels import fit_ls_svc, fit_nystroem, fit_svr
-from brisa.operators.learners import decision_tree, kmeans, random_forest, test_error
+from brisa.operators.learners import decision_tree, kmeans, logistic_regression, random_forest, test_error
 from brisa.operators.mlp import fit_mlp, predict_mlp
-from brisa.operators.stats import standardize
+from brisa.operators.stats import mann_whitney, standardize
 from brisa.sources.tables import read_table
 
 
@@ -58,6 +60,32 @@ def decision_tree_classify(spark: SparkSession, base_dir: str, impurity: str = "
     return decision_tree(train, test, impurity, max_depth, min_samples_split).select("point_id", "label", "prediction")
 
 
+def classifier_error_comparison(spark: SparkSession, base_dir: str, splits: int = 19,
+                                test_fraction: float = 0.3, parallelism: int = 4) -> DataFrame:
+    """Test errors of a decision tree and a logistic regression over repeated splits, and a rank test between them.
+
+    ``parallelism`` splits are trained at a time.
+    """
+    def errors_of(seed: int) -> tuple:
+        train, test = (part.select("label", "features").persist()
+                       for part in _stratified(spark, base_dir, test_fraction, seed))
+        found = (seed, test.count(), test_error(decision_tree(train, test, max_depth=10)),
+                 test_error(logistic_regression(train, test)))
+        train.unpersist()
+        test.unpersist()
+        return found
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        rows = list(pool.map(errors_of, range(1, splits + 1)))
+    errors = spark.createDataFrame(rows, "seed int, test_rows bigint, tree_error double, logistic_error double")
+    samples = errors.select(F.explode(F.array(
+        F.struct(F.lit("tree").alias("model"), F.col("tree_error").alias("error")),
+        F.struct(F.lit("logistic").alias("model"), F.col("logistic_error").alias("error")))).alias("s")).select("s.*")
+    test = mann_whitney(samples, "model", "error", "tree", "logistic").first()
+    return errors.select("*", *(F.lit(test[source]).cast("double").alias(name) for source, name in (
+        ("u_a", "u_tree"), ("u_b", "u_logistic"), ("z", "z"), ("p_value", "p_value"))))
+
+
 def kernel_svc_classify(spark: SparkSession, base_dir: str, kernel: str = "rbf", c: float = 1.0,
                         gamma="scale", degree: int = 3, landmarks: int = 300) -> DataFrame:
     """Kernel SVM (least-squares, one label against the rest) on Nystroem features."""

@@ -30,6 +30,7 @@ SCHEMAS = {
                 "pets STRING, religion STRING, smokes STRING, speaks STRING, essay0 STRING, "
                 "essay1 STRING, essay2 STRING",
     "readings": "sensor STRING, value DOUBLE, ts TIMESTAMP",
+    "reading_arrivals": "sensor STRING, value DOUBLE, ts TIMESTAMP, arrived TIMESTAMP",
     "devices": "device_id STRING, floor_id STRING, room_id STRING, kind STRING",
     "messages": "seq BIGINT, topic STRING, payload BINARY, ts TIMESTAMP, qos INT",
     "shifts": "plan_id BIGINT, day INT, employee_id INT, start INT, duration INT",

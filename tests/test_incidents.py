@@ -8,7 +8,7 @@ from brisa.plans import incidents as plan
 from tests.oracle import assert_matches
 
 WITH_SQL = ["incidents_per_category", "incident_date_range", "incident_crosstab", "incident_crosstab_margins",
-            "heavy_crosstab", "incident_category_timeseries", "drug_pattern_families",
+            "heavy_crosstab", "district_heavy_crosstab", "incident_category_timeseries", "drug_pattern_families",
             "drug_family_timeseries", "drug_family_panel", "drug_family_totals", "drug_family_correlation",
             "district_family_correlation", "drug_family_shares", "drug_period_ratio", "drug_period_points",
             "drug_description_members", "incident_minmax_scaled", "incident_zscores",
@@ -53,3 +53,19 @@ def test_tail_is_last_rows(spark, sf001):
 def test_odd_tables(spark, odd_dir):
     assert plan.incident_crosstab(spark, odd_dir).where("n < 0").count() == 0
     assert plan.drug_family_timeseries(spark, odd_dir).count() >= 0
+
+
+def test_district_cut_at_other_percentiles(spark, sf001):
+    for pct in (0, 75):
+        sql = plan.DISTRICT_HEAVY_CROSSTAB_SQL.replace("98 *", f"{pct} *")
+        assert_matches(plan.district_heavy_crosstab(spark, sf001, pct), sf001, sql)
+
+
+def test_heatmap_clusters_merge_everything(spark, sf001):
+    rows = plan.drug_heatmap_clusters(spark, sf001).collect()
+    for axis, items in (("family", set(plan.family_names())),
+                        ("district", {r[0] for r in spark.read.parquet(os.path.join(sf001, "incidents.parquet"))
+                                      .select("pd_district").dropna().distinct().collect()})):
+        merges = sorted((r for r in rows if r.axis == axis), key=lambda r: r.step)
+        assert [r.step for r in merges] == list(range(1, len(items)))
+        assert merges[-1].members == sorted(items)

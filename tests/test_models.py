@@ -161,3 +161,13 @@ def test_dbscan_dense_cell_path_against_brute_force(spark, sf001, monkeypatch):
     want = _brute_dbscan(ids, X, 0.2, 5)
     got = {r.point_id: (r.cluster, r.is_core) for r in plan.dbscan_clusters(spark, sf001, 0.2, 5).collect()}
     assert got == want
+
+
+def test_classifier_error_comparison(spark, sf001):
+    rows = plan.classifier_error_comparison(spark, sf001, splits=3).collect()
+    assert [r.seed for r in rows] == [1, 2, 3]
+    for r in rows:
+        better = sum((x.tree_error > y.logistic_error) + (x.tree_error == y.logistic_error) / 2
+                     for x in rows for y in rows)
+        assert (r.u_tree, r.u_logistic) == (better, 9 - better)
+        assert max(r.tree_error, r.logistic_error) <= 0.2
