@@ -1,9 +1,11 @@
-"""Near-duplicate paragraphs found by MinHash bands.
-
-Passages are copied into the middle of other texts, so line breaks don't show
-where a shared paragraph begins. Paragraphs begin where the text itself says so:
-at words whose pair with the next word hashes lower than all pairs nearby. A
-shared passage thus has the same paragraphs in every text.
+"""Repeated passages and near-duplicate paragraphs.
+
+Paragraphs are the lines of a text and, as many texts have no line breaks, also
+parts that begin where the text itself says so: at words whose pair with the word
+before hashes lower than all pairs nearby. Both are long enough to stay similar
+when an inner word changes, and MinHash bands find those that do. Passages copied
+into the middle of other texts are found by short windows, which begin at such
+words too.
 """
 
 from __future__ import annotations
@@ -16,57 +18,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.llm.blocks import mix, sliding_least, text_blocks, words_of
+from brisa.llm.blocks import TextBlock, Words, mix, powers, shingles, sliding_least, text_blocks, words_of
 from brisa.llm.components import connected_components
 from brisa.llm.tables import bounded, documents, kept
 
-LENGTH = 16                # words of a paragraph
-REACH = 6                  # words on either side that a paragraph's beginning is compared with
+LENGTH = 16                # words of a window, and of the shortest line that counts as a paragraph
+REACH = 6                  # words on either side that a window's beginning is compared with
+PART = 50                  # least words of a part; one changed word leaves 41 of 51 shingles
 SHINGLE = 5
+BAND_ROWS = 4
+
+
+def tune_bands(similarity: float, recall: float, rows: int = BAND_ROWS) -> tuple[int, int]:
+    """(bands, rows): the fewest bands of so many rows that find pairs of this similarity with this probability."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows)), rows
+
+
+def _least_nearby(words: np.ndarray, reach: int) -> np.ndarray:
+    """Words whose pair with the word before hashes lowest among ``reach`` pairs on either side."""
+    n = len(words)
+    pairs = np.full(n + 2 * reach, np.iinfo(np.uint64).max, np.uint64)
+    pairs[reach + 1: reach + n] = mix(words[:-1] * np.uint64(3) + words[1:])
+    return np.flatnonzero(sliding_least(pairs, 2 * reach + 1) == pairs[reach: reach + n])
 
 
-def tune_bands(similarity: float, recall: float, most_rows: int = 1) -> tuple[int, int]:
-    """(bands, rows): the fewest bands that find pairs of this similarity with this probability."""
-    options = [(math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows)), -rows)
-               for rows in range(1, most_rows + 1)]
-    bands, rows = min(options)
-    return bands, -rows
+def _word_ranges(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each range of words."""
+    up, down = powers(len(words))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * down[begin])
 
 
-def _paragraphs(bands: int, rows: int):
-    """Every paragraph's byte range, content hash and band keys."""
+def _paragraphs(block: TextBlock, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, word after the last) of all lines and parts."""
+    n, first = len(words.hash), words.first
+    line = np.cumsum(block.data == 10)[words.start]
+    lines = np.union1d(first[:-1], np.flatnonzero(np.diff(line)) + 1)
+    parts = _least_nearby(words.hash, PART - 1)
+    row = np.searchsorted(first, parts, "right") - 1
+    inner = (parts >= first[row] + PART) & (parts + PART <= first[np.minimum(row + 1, len(block))])
+    parts = np.union1d(first[:-1], parts[inner])
+    both = np.concatenate([np.column_stack([b, np.append(b[1:], n)]) for b in (lines[lines < n], parts[parts < n])])
+    both = np.unique(both[both[:, 1] - both[:, 0] >= LENGTH], axis=0)
+    return both[:, 0], both[:, 1]
+
+
+def _places(bands: int, rows: int):
+    """Byte range and content hash of every window and paragraph; paragraphs have band keys."""
     salts = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
 
-    def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows_of(block: TextBlock, words: Words, begin: np.ndarray, end: np.ndarray, content: np.ndarray, keys: pa.Array):
+        row = np.searchsorted(words.first, begin, "right") - 1
+        offset = block.offsets[row]
+        return pa.RecordBatch.from_arrays(
+            [block.rows.column("doc_id").take(pa.array(row)), pa.array(words.start[begin] - offset),
+             pa.array(words.end[end - 1] - offset), pa.array(content.view(np.int64)), keys],
+            ["doc_id", "start", "end", "content", "bands"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = words_of(block)
-            found, n = words.hash, len(words.hash)
-            if n < LENGTH:
+            found = words.hash
+            if not len(found):
                 continue
-            pairs = np.full(n + 2 * REACH, np.iinfo(np.uint64).max, np.uint64)
-            pairs[REACH: REACH + n - 1] = mix(found[:-1] * np.uint64(3) + found[1:])
-            begins = np.flatnonzero(sliding_least(pairs, 2 * REACH + 1) == pairs[REACH: REACH + n])
-            row = np.searchsorted(words.first, begins, "right") - 1
-            whole = begins + LENGTH <= words.first[row + 1]
-            row, begins = row[whole], begins[whole]
-            if not len(row):
+            begin = _least_nearby(found, REACH)
+            begin = begin[begin + LENGTH <= words.first[np.searchsorted(words.first, begin, "right")]]
+            yield rows_of(block, words, begin, begin + LENGTH, _word_ranges(found, begin, begin + LENGTH),
+                          pa.nulls(len(begin), pa.list_(pa.int64())))
+
+            begin, end = _paragraphs(block, words)
+            if not len(begin):
                 continue
-            runs = found[: n - SHINGLE + 1].copy()
-            for step in range(1, SHINGLE):
-                runs = mix(runs) + found[step: n - SHINGLE + 1 + step]
-            inside = runs[begins[:, None] + np.arange(LENGTH - SHINGLE + 1)]
-            content = mix(mix(inside + np.arange(inside.shape[1], dtype=np.uint64)).sum(axis=1))
-            least = [mix(inside ^ salt).min(axis=1) for salt in salts]
-            keys = [mix(sum(least[b * rows: (b + 1) * rows], np.uint64(b) * np.ones(len(row), np.uint64)))
-                    for b in range(bands)]
-            offset = block.offsets[row]
-            yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id").take(pa.array(row)), pa.array(words.start[begins] - offset),
-                 pa.array(words.end[begins + LENGTH - 1] - offset), pa.array(content.view(np.int64)),
-                 pa.FixedSizeListArray.from_arrays(pa.array(np.column_stack(keys).ravel().view(np.int64)), bands)
-                 .cast(pa.list_(pa.int64()))], ["doc_id", "start", "end", "content", "bands"])
-
-    return paragraphs
+            runs = shingles(found, SHINGLE)
+            # Every second range of reduceat lies between two paragraphs.
+            edges = np.column_stack([begin, end - SHINGLE + 1]).ravel()
+            runs = np.append(runs, np.uint64(0))
+            least = [np.minimum.reduceat(mix(runs ^ salt), edges)[::2] for salt in salts]
+            keys = [mix(sum(least[b * rows: (b + 1) * rows], np.full(len(begin), b, np.uint64))) for b in range(bands)]
+            keys = pa.FixedSizeListArray.from_arrays(pa.array(np.column_stack(keys).ravel().view(np.int64)), bands)
+            yield rows_of(block, words, begin, end, mix(~_word_ranges(found, begin, end)), keys.cast(pa.list_(pa.int64())))
+
+    return places
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +130,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float
     """
     bands, rows = tune_bands(similarity, recall)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = kept(texts.mapInArrow(_paragraphs(bands, rows),
+    found = kept(texts.mapInArrow(_places(bands, rows),
                                   "doc_id long, start long, end long, content long, bands array<long>"), "paragraphs")
     # One row for each content from here on; copies are only counted.
     contents = kept(found.groupBy("content").agg(F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"),

@@ -46,3 +46,16 @@ def test_changed_copies_join_their_cluster(spark):
     rows = [(1, " ".join(words)), (2, " ".join([*words[:200], "changed", *words[201:]]))]
     found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string"))
     assert found.where(F.col("copies") >= 2).count() > 20
+
+
+def test_paragraph_with_a_changed_inner_word_joins_its_cluster(spark):
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(10_000)}" for _ in range(n)]
+    paragraph = text(100)
+    changed = [*paragraph[:47], "changed", *paragraph[48:]]
+    rows = [(1, " ".join(text(70)) + "\n" + " ".join(paragraph) + "\n" + " ".join(text(80))),
+            (2, " ".join(text(90)) + "\n" + " ".join(changed)), (3, " ".join(paragraph)), (4, " ".join(changed))]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {i: t.encode() for i, t in rows}
+    whole = [r for r in found if len(texts[r.doc_id][r.start: r.end].split()) == 100]
+    assert {r.doc_id for r in whole} == {1, 2, 3, 4} and len({r.cluster_id for r in whole}) == 1
