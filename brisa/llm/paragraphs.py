@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from brisa.llm.blocks import TextBlock, Words, mix, powers, shingles, sliding_least, text_blocks, words_of
 from brisa.llm.components import connected_components
-from brisa.llm.tables import bounded, documents, kept
+from brisa.llm.ngram_join import LIST_MEMBERS, _verify
+from brisa.llm.tables import documents, kept
 
 LENGTH = 16                # words of a window, and of the shortest line that counts as a paragraph
 REACH = 6                  # words on either side that a window's beginning is compared with
 PART = 50                  # least words of a part; one changed word leaves 41 of 51 shingles
 SHINGLE = 5
 BAND_ROWS = 4
+TILE_BYTES = 8_000_000     # text of the paragraphs that are compared in one tile
+_SETS = pa.schema([("doc_id", pa.int64()), ("tile", pa.int64()), ("tokens", pa.binary())])
 
 
 def tune_bands(similarity: float, recall: float, rows: int = BAND_ROWS) -> tuple[int, int]:
@@ -103,26 +106,58 @@ def _places(bands: int, rows: int):
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of listed byte ranges, as text."""
-    for batch in batches:
-        content, sets = [], []
-        for text, listed in zip(batch.column("text").to_pylist(), batch.column("listed").to_pylist()):
-            data = text.encode()
+    """The distinct shingles of listed byte ranges."""
+    for block in text_blocks(batches):
+        words = words_of(block)
+        runs = shingles(words.hash, SHINGLE)
+        rows = []
+        for offset, listed in zip(block.offsets, block.rows.column("listed").to_pylist()):
             for one in listed:
-                words = data[one["start"]: one["end"]].lower().split()
-                content.append(one["content"])
-                sets.append(sorted({b" ".join(words[i: i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)}))
-        yield pa.RecordBatch.from_arrays([pa.array(content, pa.int64()), pa.array(sets, pa.list_(pa.binary()))],
-                                         ["content", "shingles"])
+                begin, end = np.searchsorted(words.start, [offset + one["start"], offset + one["end"]])
+                tokens = np.unique(runs[begin: end - SHINGLE + 1]).tobytes()
+                rows.append({"doc_id": one["content"], "tile": one["tile"], "tokens": tokens})
+                if len(rows) == 5_000:
+                    yield pa.RecordBatch.from_pylist(rows, _SETS)
+                    rows = []
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, _SETS)
+
+
+def _near_links(texts: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all contents with a common band key whose shingles are similar enough.
+
+    All contents of a key are compared with each other. A key with many is dealt
+    into parts, and each two parts meet in a tile of their own.
+    """
+    keys = contents.select("content", (F.col("ref.end") - F.col("ref.start")).alias("bytes"),
+                           F.explode("bands").alias("key")).distinct()
+    # Near copies share several keys; keys with the same contents are compared once.
+    groups = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.sum("bytes").alias("bytes"),
+                                      F.sum(F.xxhash64("content").cast("decimal(38,0)")).alias("which"))
+              .where("members > 1").groupBy("members", "bytes", "which").agg(F.min("key").alias("key")))
+    parts = F.ceil(F.greatest(F.col("members") / LIST_MEMBERS, F.col("bytes") / TILE_BYTES))
+    own = F.pmod(F.xxhash64("content"), F.col("parts"))
+    tiles = F.when(F.col("parts") == 1, F.array("key")).otherwise(F.transform(
+        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: x != F.col("own")),
+        lambda x: F.xxhash64("key", F.least(x, F.col("own")), F.greatest(x, F.col("own")))))
+    chosen = (keys.select("content", "key").join(groups.select("key", parts.alias("parts")), "key")
+              .withColumn("own", own).select("content", F.explode(tiles).alias("tile")))
+    listed = kept(contents.select("content", "ref").join(chosen, "content").groupBy("ref.doc_id")
+                  .agg(F.collect_list(F.struct("ref.start", "ref.end", "content", "tile")).alias("listed")),
+                  "paragraph_places")
+    return (texts.join(listed, "doc_id").select("text", "listed")
+            .mapInArrow(_shingle_sets, "doc_id long, tile long, tokens binary")
+            .repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(_verify(100 * similarity), "a long, b long"))
 
 
 def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
     """Paragraphs that occur at least twice in a corpus, exactly or nearly.
 
     ``docs`` has doc_id (unique) and text; null and short texts have no
-    paragraphs. Paragraphs that share a band key are compared with the least and
-    the greatest content of that key by the exact Jaccard similarity of their
-    5-word shingles, and links are followed to whole clusters.
+    paragraphs. All paragraphs that share a band key are compared by the exact
+    Jaccard similarity of their 5-word shingles, and links are followed to whole
+    clusters. ``recall`` is the chance that a pair just similar enough shares a key.
 
     Returns doc_id, start and end (bytes of the text), cluster_id, copies (the
     cluster's size) and removed, true for all but the first place of a cluster.
@@ -135,22 +170,8 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float
     # One row for each content from here on; copies are only counted.
     contents = kept(found.groupBy("content").agg(F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"),
                                                  F.min(F.struct("doc_id", "start", "end")).alias("ref")), "contents")
-    keys = contents.select("content", F.explode("bands").alias("key"))
-    hubs = (keys.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"))
-            .where("low <> high"))
-    pairs = (keys.join(hubs, "key").select("content", F.explode(F.array("low", "high")).alias("hub"))
-             .where("content <> hub").select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")))
-    pairs = kept(pairs.distinct(), "paragraph_pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    listed = kept(contents.join(ends, "content").select("ref.*", "content").groupBy("doc_id")
-                  .agg(F.collect_list(F.struct("start", "end", "content")).alias("listed")), "paragraph_places")
-    number = listed.agg(F.sum(F.size("listed"))).first()[0] or 0
-    sets = kept(texts.join(bounded(listed, number), "doc_id").select("text", "listed")
-                .mapInArrow(_shingle_sets, "content long, shingles array<binary>"), "paragraph_shingles")
-    both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b"))
-    alike = F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y"))
-    joined = connected_components(both.where(alike).select("a", "b"), "a", "b")
+    near = _near_links(texts, contents.where("bands is not null"), similarity)
+    joined = connected_components(near, "a", "b")
 
     clusters = (contents.join(joined, F.col("content") == F.col("node"), "left")
                 .where("n > 1 or component is not null")

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from brisa.llm import paragraphs
 from brisa.llm.paragraphs import repeated_paragraphs, tune_bands
 
 
@@ -59,3 +60,21 @@ def test_paragraph_with_a_changed_inner_word_joins_its_cluster(spark):
     texts = {i: t.encode() for i, t in rows}
     whole = [r for r in found if len(texts[r.doc_id][r.start: r.end].split()) == 100]
     assert {r.doc_id for r in whole} == {1, 2, 3, 4} and len({r.cluster_id for r in whole}) == 1
+
+
+def test_near_copies_meet_under_a_crowded_key(spark, monkeypatch):
+    """Every two contents of a key are compared, also when the key is dealt into parts."""
+    monkeypatch.setattr(paragraphs, "LIST_MEMBERS", 8)
+    rng = random.Random(3)
+    text = lambda n: [f"w{rng.randrange(10_000)}" for _ in range(n)]
+    rows, contents = [], []
+    for pair in range(30):
+        words = text(60)
+        for words in (words, [*words[:30], "changed", *words[31:]]):
+            rows.append((len(rows), " ".join(words)))
+            contents.append((rng.randrange(1 << 60), [7], (rows[-1][0], 0, len(rows[-1][1]))))
+    links = paragraphs._near_links(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame(contents, "content long, bands array<long>, ref struct<doc_id:long,start:long,end:long>"), 0.8)
+    found = {frozenset(r) for r in links.collect()}
+    assert found == {frozenset((a[0], b[0])) for a, b in zip(contents[::2], contents[1::2])}
