@@ -78,3 +78,26 @@ def test_near_copies_meet_under_a_crowded_key(spark, monkeypatch):
         spark.createDataFrame(contents, "content long, bands array<long>, ref struct<doc_id:long,start:long,end:long>"), 0.8)
     found = {frozenset(r) for r in links.collect()}
     assert found == {frozenset((a[0], b[0])) for a, b in zip(contents[::2], contents[1::2])}
+
+
+def test_shared_passages_and_short_copies_are_covered_whole(spark):
+    rng = random.Random(14)
+    text = lambda n: [f"w{rng.randrange(10_000)}" for _ in range(n)]
+    rows, shared = [], {}
+    for size in (31, 40, 51, 100) * 8:
+        passage = text(size)
+        for _ in range(2):
+            before = text(rng.randrange(80))
+            shared[len(rows)] = (len(before), len(before) + size)
+            rows.append((len(rows), " ".join(before + passage + text(rng.randrange(80)))))
+    for size in (1, 5, 15, 16, 20, 30):
+        copy = text(size)
+        for _ in range(2):
+            shared[len(rows)] = (0, size)
+            rows += [(len(rows), " ".join(copy)), (len(rows) + 1, " ".join(text(7)))]
+    covered = {}
+    for r in repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect():
+        data = rows[r.doc_id][1].encode()
+        begin = len(data[: r.start].split())
+        covered.setdefault(r.doc_id, set()).update(range(begin, begin + len(data[r.start: r.end].split())))
+    assert covered == {i: set(range(*places)) for i, places in shared.items()}
