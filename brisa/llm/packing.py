@@ -10,11 +10,11 @@ apart and packed again, many partitions at a time.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brisa.llm.blocks import text_blocks
@@ -24,6 +24,7 @@ from brisa.llm.tokens import shared_encoder
 OPEN_SEQUENCES = 256
 MOST_PADDING = 64          # a sequence closes with at most 1 part in so many left empty
 MERGED_PARTITIONS = 64     # partitions whose open sequences one task packs again
+OPEN_IN_ORDER = 16         # most open sequences when documents have an order; fewer keep pieces closer to their place
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, "
           "open boolean")
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
@@ -60,6 +61,10 @@ class Packer:
             return closed
         return closed + self._held.pop(sequence)
 
+    def skip_to(self, sequence: int) -> None:
+        """Number the sequences opened from now on from ``sequence``, or on from the last one if that is higher."""
+        self._next = max(self._next, sequence)
+
     def rest(self) -> list[tuple]:
         """Pieces of the sequences that are still open."""
         return [piece for pieces in self._held.values() for piece in pieces]
@@ -100,20 +105,24 @@ def _pieces(encoder, size: int, end_id: int):
 
 
 def pack(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer: str | None = None,
-         open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
+         open_sequences: int = OPEN_SEQUENCES, order: Sequence[Column | str] = ()) -> DataFrame:
     """Token ids of all documents laid into sequences of at most ``size`` tokens.
 
     ``docs`` has doc_id and text (null: empty); other columns are ignored and
     doc_id may repeat or be null. Each document's ids are followed by ``end_id``
     and cut where they exceed a sequence or fill one that would close with much
     room. ``tokenizer`` is a byte-level
-    tokenizer file, by default the one found through TOKENIZER_DIR.
+    tokenizer file, by default the one found through TOKENIZER_DIR. With ``order``,
+    documents are sorted by it first and sequence_id ascends with it, but for the
+    documents that wait in open sequences of the same partition.
 
     Returns one row per piece: doc_id, start (ids of the document before it),
     length, doc_tokens, ids (little-endian unsigned 32-bit), sequence_id and
     offset, its place there without gaps. An empty table gives no rows.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
+    if order:
+        open_sequences = min(open_sequences, OPEN_IN_ORDER)
 
     def first(batches):
         part = TaskContext.get().partitionId()
@@ -124,14 +133,33 @@ def pack(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer: str | No
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         yield from _packed(rows, size, (1 << 62) + (part << 36), True, open_sequences)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    def second_in_order(batches):
+        packer = Packer(size, 0, open_sequences)
+        for batch in batches:
+            done = []
+            for *piece, sequence in zip(*(c.to_pylist() for c in batch.columns)):
+                # Behind the closed sequences of the partition that the piece comes from.
+                packer.skip_to((sequence >> 36 << 36) + (1 << 35))
+                done += packer.add(tuple(piece))
+            if done:
+                yield _batch(done)
+        if done := packer.rest():
+            yield _batch(done)
+
+    texts = (docs.orderBy(*order) if order else docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     done = kept(texts.mapInArrow(first, SCHEMA), "packed")
     rest = done.where("open")
     parts = rest.agg(F.count_distinct(F.shiftright("sequence_id", 36))).first()[0]
-    again = (rest.select("doc_id", "start", "length", "doc_tokens", "ids")
-             .repartition(max(1, -(-parts // MERGED_PARTITIONS)), "doc_id", "start")
-             .sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids")
-             .mapInArrow(second, SCHEMA))
+    tasks = max(1, -(-parts // MERGED_PARTITIONS))
+    if order:
+        again = (rest.select("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
+                 .repartitionByRange(tasks, F.shiftright("sequence_id", 36)).sortWithinPartitions("sequence_id", "offset")
+                 .drop("offset").mapInArrow(second_in_order, SCHEMA))
+    else:
+        again = (rest.select("doc_id", "start", "length", "doc_tokens", "ids")
+                 .repartition(tasks, "doc_id", "start")
+                 .sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids")
+                 .mapInArrow(second, SCHEMA))
     return done.where("not open").unionByName(kept(again, "packed")).drop("open")
 
 

@@ -43,8 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids in sequences of 2,048."""
-    return pack(docs)
+    """Token ids in sequences of 2,048, numbered in training order.
+
+    The order is that of the stored rows. Scans take files by size, so it is
+    restored from the files' names, which count up, and the rows' places in them.
+    """
+    name = F.col("_metadata.file_name")
+    return pack(docs, order=[F.char_length(name), name, F.col("_metadata.row_index")])
 
 
 STAGES = [
