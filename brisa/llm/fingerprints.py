@@ -4,7 +4,11 @@ A string of ANCHOR bytes is an anchor when the least hash among its inner string
 of INNER bytes lies at its first or last place. Whether a string is an anchor
 depends on nothing around it, so an edit moves no anchor elsewhere. A fingerprint
 keeps the anchors with the least hashes and where they lie; two fingerprints are
-compared by the anchors they share at about the same place.
+compared by the anchors they share at about the same distance.
+
+Half of a short text may hold no anchor, so short texts have all their strings of a
+few bytes as anchors instead. Texts of medium length have both kinds: two texts
+without a common kind differ in length by more than half.
 """
 
 from __future__ import annotations
@@ -15,61 +19,79 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brisa.llm.blocks import RangeHash, run_starts, sliding_least, text_blocks
 from brisa.llm.tables import documents
 
-ANCHOR, INNER = 40, 12
+SHORT_TEXT = 400           # bytes from which texts have long anchors; short ones end at twice as many
+KINDS = ((4, 4, 1), (40, 12, 16))     # bytes of an anchor, of its inner strings, and of the unit that places are stored in
 KEPT_ANCHORS = 64
-PLACE_UNIT = 16            # bytes; places are stored as whole units
-PLACE_SLACK = 64           # units by which a shared anchor may have moved
+PLACE_SLACK = 64           # units by which a shared anchor may have moved against the others
 _ENTRY = np.dtype([("hash", ">u4"), ("place", ">u4")])
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(data: np.ndarray, offsets: np.ndarray, size: int, part: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, start, hash) of all anchors of a block; a text without any is an anchor as a whole."""
     ranges = RangeHash(data)
     row = start = np.zeros(0, np.int64)
-    if len(data) >= ANCHOR:
-        at = np.arange(len(data) - INNER + 1)
-        inner = ranges(at, at + INNER)
-        least = sliding_least(inner, ANCHOR - INNER + 1)
-        start = np.flatnonzero((inner[: len(least)] == least) | (inner[ANCHOR - INNER:] == least))
+    if len(data) >= size:
+        at = np.arange(len(data) - part + 1)
+        inner = ranges(at, at + part)
+        least = sliding_least(inner, size - part + 1)
+        start = np.flatnonzero((inner[: len(least)] == least) | (inner[size - part:] == least))
         row = np.searchsorted(offsets, start, "right") - 1
-        inside = start + ANCHOR <= offsets[row + 1]
+        inside = start + size <= offsets[row + 1]
         row, start = row[inside], start[inside]
-    end = start + ANCHOR
+    end = start + size
     bare = np.setdiff1d(np.flatnonzero(np.diff(offsets) > 0), row)
     row, start, end = (np.concatenate(x) for x in ((row, bare), (start, offsets[bare]), (end, offsets[bare + 1])))
     return row, start - offsets[row], ranges(start, end)
 
 
-def fingerprints(texts: pa.Array) -> list[str]:
-    """One fingerprint for each text; equal texts have equal ones and only an empty text has an empty one."""
+def _kept_anchors(texts: pa.Array, size: int, part: int, unit: int) -> list[str]:
+    """The anchors of one kind that each text's fingerprint keeps."""
     out = []
     for block in text_blocks(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
-        row, place, found = _anchors(block.data, block.offsets)
+        row, place, found = _anchors(block.data, block.offsets, size, part)
         order = np.lexsort((place, found, row))
         order = order[run_starts(row[order], found[order])]
         row, place, found = row[order], place[order], found[order]
         first = np.searchsorted(row, np.arange(len(block) + 1))
         entries = np.empty(len(row), _ENTRY)
-        entries["hash"], entries["place"] = found >> np.uint64(32), place // PLACE_UNIT
+        entries["hash"], entries["place"] = found >> np.uint64(32), place // unit
         out += [b64encode(entries[a: min(b, a + KEPT_ANCHORS)].tobytes()).decode() for a, b in zip(first, first[1:])]
     return out
 
 
+def fingerprints(texts: pa.Array) -> list[str]:
+    """One fingerprint for each text; equal texts have equal ones and only an empty text has an empty one."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    kinds = []
+    for kind, of in zip(KINDS, (size < 2 * SHORT_TEXT, size >= SHORT_TEXT)):
+        found = np.full(len(texts), "", object)
+        found[of] = _kept_anchors(texts.filter(pa.array(of)), *kind)
+        kinds.append(found)
+    return [f"{short}.{long}" if short or long else "" for short, long in zip(*kinds)]
+
+
 def likeness(a: str, b: str) -> float:
-    """Share of anchors (0 to 1) that two texts have in common at about the same place, judged by their fingerprints."""
+    """Share of anchors (0 to 1) that two texts have in common, moved by about the same distance, judged by their fingerprints."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(b64decode(one), _ENTRY) for one in (a, b))
-    if not len(x) or not len(y):
+    common = [pair for pair in zip(a.split("."), b.split(".")) if all(pair)]
+    if not common:
         return 0.0
+    x, y = (np.frombuffer(b64decode(one), _ENTRY) for one in common[-1])
     _, i, j = np.intersect1d(x["hash"], y["hash"], return_indices=True)
-    near = np.abs(x["place"][i].astype(np.int64) - y["place"][j]) <= PLACE_SLACK
+    if not len(i):
+        return 0.0
+    moved = x["place"][i].astype(np.int64) - y["place"][j]
+    order = np.sort(moved)
+    alike = np.searchsorted(order, order + PLACE_SLACK, "right") - np.searchsorted(order, order - PLACE_SLACK)
+    near = np.abs(moved - order[np.argmax(alike)]) <= PLACE_SLACK
     # Only hashes below the end of a full fingerprint are known for both texts.
     ends = [one["hash"][-1] for one in (x, y) if len(one) == KEPT_ANCHORS]
     end = min(ends) if ends else np.iinfo(np.uint32).max

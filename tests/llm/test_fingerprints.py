@@ -50,3 +50,20 @@ def test_single_document_and_empty_table(spark):
     df = spark.createDataFrame([(3, "abcd")], "doc_id long, text string")
     assert compare_edits(df).first().edited_sha256 == hashlib.sha256(b"abab").hexdigest()
     assert compare_edits(df.where(F.lit(False))).count() == 0
+
+
+def test_kept_half_of_short_texts_is_seen():
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    for size in [*range(8, 120), 399, 400, 799, 800] * 3:
+        one, other = text(size), text(size)
+        a, b = fingerprints(pa.array([one, one[: size - size // 2] + other[: size // 2]]))
+        assert 0.05 < likeness(a, b) < 0.9, size
+
+
+def test_copy_behind_a_long_insertion_is_alike():
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    one = text(20_000)
+    a, b = fingerprints(pa.array([one, text(3000) + one]))
+    assert likeness(a, b) > 0.8
