@@ -7,10 +7,17 @@ join after the fact rows have been reduced to one row per key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, LongType, StructField, StructType
+
+from brisa.sinks import stored
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
@@ -29,24 +36,35 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank_col: str =
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _sorted_once(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``df`` sorted and stored with ``_at``: its range's number times 2^33 plus its place in the range.
+
+    Every evaluation of a sort samples its own range bounds, so whatever combines
+    places with sizes of ranges must read both from one stored copy.
+    """
+    return stored(df.orderBy(*_cols(order)).withColumn("_at", F.monotonically_increasing_id()), name)
+
+
+def _with_offsets(df: DataFrame, part: Column, size: Column) -> DataFrame:
+    """Add ``_offset``: the sum of ``size`` over all rows of ranges with a lower number."""
+    df = df.withColumn("_part", part)
+    sizes = df.groupBy("_part").agg(size.alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    # One row per range: bounded by spark.sql.shuffle.partitions.
+    return df.join(F.broadcast(offsets), "_part").drop("_part")
+
+
 def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
-    """Number every row 1..n in a total ``order`` without funnelling rows into one task.
+    """Number every row 1..n in ``order`` without funnelling rows into one task.
 
-    The rows are range-partitioned by the order; each partition numbers its own
-    rows, and the partition sizes (one row per partition) give the offsets.
+    The rows are sorted into ranges and stored once; the place of a row in its
+    range plus the sizes of the earlier ranges is its number. Rows that tie are
+    numbered in any order, each with its own number.
     """
-    order = _cols(order)
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
-    # One row per shuffle partition: bounded by spark.sql.shuffle.partitions.
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset"))
+    ordered = _sorted_once(df, order, "global_rank")
+    return (_with_offsets(ordered, F.shiftright("_at", 33), F.count(F.lit(1)))
+            .withColumn(rank_col, F.col("_offset") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1)
+            .drop("_at", "_offset"))
 
 
 def count_by(df: DataFrame, *keys: str, name: str = "n", where: Column | None = None) -> DataFrame:
@@ -117,21 +135,36 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 
 def prefix_sum(df: DataFrame, order: Sequence[Column | str], value: str, out: str = "prefix") -> DataFrame:
-    """Running total of ``value`` over a total ``order`` of all rows (inclusive).
+    """Running total of ``value`` in ``order`` over all rows, each row's own value included; null counts as 0.
 
-    Like ``global_rank``: rows are range-partitioned by the order, each
-    partition sums locally, and per-partition totals (one row per partition)
-    give the offsets, so no key or group is funnelled into one task.
+    Like ``global_rank``: every range adds up its own rows as they pass, is stored
+    once, and the totals of the earlier ranges are added.
     """
-    order = _cols(order)
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = ordered.withColumn("_local", F.sum(value).over(
-        Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sizes = ordered.groupBy("_part").agg(F.sum(value).alias("_size"))
-    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset"))
+    whole = isinstance(df.schema[value].dataType, IntegralType)
+    number = "long" if whole else "double"
+
+    def running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            values = pc.fill_null(batch.column(value).cast(pa.int64() if whole else pa.float64()), 0).to_numpy()
+            upto = total + np.cumsum(values)
+            total = upto[-1] if len(upto) else total
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(upto), part)), pa.array(upto), pa.array(values)],
+                [*batch.schema.names, "_range", "_local", "_value"])
+
+    schema = StructType([*df.schema.fields, StructField("_range", LongType()),
+                         *(StructField(c, LongType() if whole else DoubleType()) for c in ("_local", "_value"))])
+    summed = stored(df.orderBy(*_cols(order)).mapInArrow(running, schema), "prefix_sum")
+    return (_with_offsets(summed, F.col("_range"), F.sum("_value"))
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast(number))
+            .drop("_range", "_local", "_value", "_offset"))
+
+
+def with_group_values(df: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join the one row per ``key`` of ``groups``; a null key meets the null group."""
+    named = groups.withColumnRenamed(key, "_key")
+    return df.join(named, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def rank_within(df: DataFrame, group: str, order: Sequence[Column | str], rank_col: str = "rank") -> DataFrame:
@@ -141,9 +174,8 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column | str], rank_c
     groups; the per-group counts form a small table of one row per group.
     """
     numbered = global_rank(df, [F.col(group), *_cols(order)], "_global")
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select(group, (F.sum("_n").over(Window.orderBy(group)) - F.col("_n")).alias("_start"))
-    return (numbered.join(starts, group)
+    starts = numbered.groupBy(group).agg((F.min("_global") - 1).alias("_start"))
+    return (with_group_values(numbered, starts, group)
             .withColumn(rank_col, F.col("_global") - F.col("_start"))
             .drop("_global", "_start"))
 

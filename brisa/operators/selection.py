@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brisa.functions.hashing import seeded_hash, unit_hash
-from brisa.operators.relational import global_rank, rank_within
+from brisa.operators.relational import global_rank, rank_within, with_group_values
 
 
 def random_split(df: DataFrame, id_col: str, test_fraction: float, seed: int) -> DataFrame:
@@ -26,8 +26,8 @@ def stratified_split(df: DataFrame, id_col: str, label: str, test_fraction: floa
     """
     hashed = df.withColumn("_h", seeded_hash(seed, id_col))
     ranked = rank_within(hashed, label, [F.col("_h"), F.col(id_col)], "_pos")
-    sizes = df.groupBy(label).agg(F.floor(F.count(F.lit(1)) * F.lit(test_fraction) + 0.5).alias("_t"))
-    return (ranked.join(sizes, label)
+    sizes = ranked.groupBy(label).agg(F.floor(F.count(F.lit(1)) * F.lit(test_fraction) + 0.5).alias("_t"))
+    return (with_group_values(ranked, sizes, label)
             .withColumn("split", F.when(F.col("_pos") <= F.col("_t"), "test").otherwise("train"))
             .drop("_h", "_pos", "_t"))
 

@@ -1,4 +1,4 @@
-"""Writers: text reports, CSV and JSON exports, table replacement."""
+"""Writers: text reports, CSV and JSON exports, table replacement, intermediate tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brisa.session import job_dir
+
 
 def write_lines(df: DataFrame, path: str, line_col: str, order: Sequence[str]) -> None:
     """Write one text line per row, in ``order``, as part files under ``path``.
@@ -40,3 +42,14 @@ def replace_table(df: DataFrame, path: str) -> None:
     them before the new rows are computed.
     """
     df.write.mode("overwrite").parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared one and read it back.
+
+    What was drawn, sampled or numbered while writing is fixed from then on, and
+    lost executors cost no more than their own tasks.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
