@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brisa.llm.blocks import text_blocks
 from brisa.llm.tables import documents, kept
-from brisa.llm.tokens import shared_encoder
+from brisa.llm.tokens import shared_encoder, with_end
 
 OPEN_SEQUENCES = 256
 MOST_PADDING = 64          # a sequence closes with at most 1 part in so many left empty
@@ -89,16 +89,14 @@ def _packed(pieces: Iterator[tuple], size: int, base: int, last: bool, open_sequ
 
 
 def _pieces(encoder, size: int, end_id: int):
-    end = end_id.to_bytes(4, "little")
-
     def pieces(batches):
         for block in text_blocks(batches):
-            texts = ["" if t is None else t for t in block.rows.column("text").to_pylist()]
-            for doc_id, ids in zip(block.rows.column("doc_id").to_pylist(), encoder(texts)):
-                ids += end
-                tokens = len(ids) // 4
+            ids, upto = with_end(*encoder(block), end_id)
+            ids, upto = ids.tobytes(), upto.tolist()
+            for doc_id, first, after in zip(block.rows.column("doc_id").to_pylist(), upto, upto[1:]):
+                tokens = after - first
                 for start in range(0, tokens, size):
-                    part = ids[4 * start: 4 * (start + size)]
+                    part = ids[4 * (first + start): 4 * min(first + start + size, after)]
                     yield doc_id, start, len(part) // 4, tokens, part
 
     return pieces

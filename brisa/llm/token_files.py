@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brisa.llm.blocks import text_blocks
 from brisa.llm.tables import documents, kept
-from brisa.llm.tokens import shared_encoder
+from brisa.llm.tokens import shared_encoder, with_end
 from brisa.operators.relational import prefix_sum
 from brisa.session import job_dir
 
@@ -33,17 +33,13 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer: st
     ids. The folder must not exist. An empty table leaves no rows.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer)
-    end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = encoder()
         for block in text_blocks(batches):
-            texts = ["" if t is None else t for t in block.rows.column("text").to_pylist()]
-            ids = [one + end for one in encoded(texts)]
-            offsets = np.cumsum([0, *(len(one) // 4 for one in ids)], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
+            ids, upto = with_end(*encoded(block), end_id)
+            lists = pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), pa.array(ids.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([block.rows.column("doc_id"), lists], ["doc_id", "ids"])
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy("doc_id")
      .mapInArrow(encode, SCHEMA).write.options(**ORC_OPTIONS).orc(path))

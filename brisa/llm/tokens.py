@@ -1,104 +1,147 @@
-"""Token ids of whole texts, encoding every distinct word once per worker."""
+"""Token ids of whole texts, encoding every distinct word of a block once.
+
+A byte-level tokenizer never lets a token reach from a visible character into
+the blanks behind it, nor from a letter into a mark such as a full stop. Texts
+are cut there, equal pieces of a block are encoded once, and a worker remembers
+pieces for the next blocks.
+"""
 
 from __future__ import annotations
 
 import os
-from array import array
 from hashlib import blake2b
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-CACHED_WORDS = 250_000     # a worker remembers up to twice as many, the ones in use for longer
-MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"      # ASCII marks that never join the letters before them
-_encoders: dict[bytes, "Encoder"] = {}
-
-
-def byte_letters() -> dict[int, int]:
-    """The printable letter that byte-level vocabularies write for each byte."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {byte: byte for byte in plain} | {byte: 256 + n for n, byte in enumerate(others)}
-
-
-class NeedsSurroundings(Exception):
-    """A word whose ids depend on the blanks around it."""
-
-
-def id_bytes(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+from brisa.llm.blocks import RangeHash, TextBlock, ranges
 
+REMEMBERED = 400_000       # pieces that a worker remembers at most, about 40 bytes each
+LONG = 64                  # longer pieces are encoded anew each time
+_encoders: dict[bytes, "Encoder"] = {}
 
-class WordIds(dict):
-    """Ids of words by word, worked out when first asked for.
-
-    A word stands for itself behind a space; words after a line break keep it in front.
-    """
-
-    def __init__(self, tokenizer, older: dict[str, bytes]):
-        super().__init__()
-        self._tokenizer, self._model, self._older = tokenizer, tokenizer.model, older
-        self._letters = byte_letters()
-        self._space = chr(self._letters[0x20])
-        self._break = self.encode("\n")
-        self._marks: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        return id_bytes(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._older.get(word)
-        if ids is None:
-            ids = self._ids(word)
-        self[word] = ids
-        return ids
-
-    def _ids(self, word: str) -> bytes:
-        broken = word[:1] == "\n"
-        inner = word[1:] if broken else word
-        letters = inner.rstrip(MARKS)
-        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
-            # The tokenizer keeps a run of letters in one piece and the marks behind it in another.
-            if len(letters) < len(inner):
-                marks = inner[len(letters):]
-                if marks not in self._marks:
-                    self._marks[marks] = self.encode(marks)
-                return self[word[: -len(marks)]] + self._marks[marks]
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(self._letters)
-            if broken:
-                return self._break + id_bytes([token.id for token in self._model.tokenize(letters)])
-            return id_bytes([token.id for token in self._model.tokenize(self._space + letters)])
-        if not inner or inner[0].isspace() or inner[-1].isspace():
-            raise NeedsSurroundings(word)
-        return self.encode(word if broken else " " + word)
+BLANK = np.zeros(256, bool)
+BLANK[[0x20, *range(0x09, 0x0E)]] = True
+# Bytes behind which a blank always begins a new piece; other control characters may count as blanks.
+VISIBLE = np.zeros(256, bool)
+VISIBLE[0x21:0x7F] = True
+VISIBLE[0x80:] = True
+LETTER = np.zeros(256, bool)
+LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+# Marks that never join the letters before them; an apostrophe may.
+MARK = VISIBLE & ~LETTER
+MARK[[0x27, *range(0x30, 0x3A), *range(0x80, 0x100)]] = False
+ASCII = np.arange(256) < 0x80
+# UTF-8 of the blanks beyond ASCII, as numbers.
+WIDE_BLANKS = np.array([int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
+                                                                  0x202F, 0x205F, 0x3000)])
+
+
+def _piece_starts(block: TextBlock, marks: np.ndarray) -> np.ndarray:
+    """Places where texts begin, where a blank follows a visible character, and where a mark follows a letter."""
+    data = block.data
+    cut = np.zeros(len(data), bool)
+    cut[1:] = BLANK[data[1:]] & VISIBLE[data[:-1]]
+    wide = np.flatnonzero(cut)
+    wide = wide[data[wide - 1] >= 0x80]
+    two = data[wide - 2].astype(np.int64) << 8 | data[wide - 1]
+    three = data[wide - 3].astype(np.int64) << 16 | two
+    cut[wide[np.isin(two, WIDE_BLANKS) | np.isin(three, WIDE_BLANKS)]] = False
+    cut[1:] |= marks[data[1:]] & LETTER[data[:-1]]
+    begins = block.offsets[:-1]
+    cut[begins[begins < block.offsets[1:]]] = True
+    return np.flatnonzero(cut)
+
+
+def _lists(counts: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    offsets = np.zeros(len(counts) + 1, np.int32)
+    np.cumsum(counts, out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.uint32()))
 
 
 class Encoder:
-    """Encode texts to little-endian unsigned 32-bit ids.
-
-    A byte-level tokenizer always splits a text at a single space or line break
-    between two other characters, so the words there are encoded on their own and
-    remembered. A text with other blanks around them is encoded as a whole.
-    """
+    """Encode the texts of a block to unsigned 32-bit ids."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known = WordIds(self._tokenizer, {})
-        self._break = len(self._known.encode("\n"))
-
-    def _encode(self, text: str) -> bytes:
-        if len(self._known) > CACHED_WORDS:
-            self._known = WordIds(self._tokenizer, dict(self._known))
-        words = ("\n" + text).replace("\n", " \n").split(" ")
-        try:
-            return b"".join(map(self._known.__getitem__, words[1:]))[self._break:]
-        except NeedsSurroundings:
-            return self._known.encode(text)
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        return [self._encode(text) for text in texts]
+        # Bytes that each id stands for: one for each letter of its written form, except for special tokens.
+        special = self._tokenizer.get_added_tokens_decoder()
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for written, token in vocabulary.items():
+            self._bytes[token] = len(written.encode()) if token in special else len(written)
+        self._marks = MARK.copy()            # a cut must not fall inside a special token
+        for token in special.values():
+            self._marks[list(token.content.encode()[1:])] = False
+        self._keys, self._ids = np.zeros(0, np.uint64), _lists(np.zeros(0, np.int64), np.zeros(0, np.uint32))
+        self._again = np.zeros(0, bool)
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return (np.fromiter(map(len, found), np.int64, len(found)),
+                np.fromiter(chain.from_iterable(found), np.uint32))
+
+    def _encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, joined: np.ndarray) -> pa.ListArray:
+        """Ids of pieces; those marked ``joined`` keep their ids when written one after the other."""
+        together, apart = np.flatnonzero(joined), np.flatnonzero(~joined)
+        lists = []
+        if len(together):
+            sizes = (end - start)[together]
+            text = data[ranges(start[together], sizes)[1]].tobytes().decode("utf-8", "replace")
+            ids = self._each([text])[1]
+            upto = np.cumsum(self._bytes[ids])
+            if upto[-1] != sizes.sum():           # bytes that are no UTF-8
+                return self._encode(data, start, end, np.zeros(len(start), bool))
+            lists.append(_lists(np.diff(np.searchsorted(upto, np.cumsum(sizes), "right"), prepend=0), ids))
+        lists.append(_lists(*self._each([data[a:b].tobytes().decode("utf-8", "replace")
+                                         for a, b in zip(start[apart].tolist(), end[apart].tolist())])))
+        return pa.concat_arrays(lists).take(pa.array(np.argsort(np.concatenate([together, apart]))))
+
+    def __call__(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts one after the other, number of ids of each text)."""
+        start = _piece_starts(block, self._marks)
+        if not len(start):
+            return np.zeros(0, np.uint32), np.zeros(len(block), np.int64)
+        end = np.append(start[1:], len(block.data))
+        distinct = pa.array(RangeHash(block.data)(start, end)).dictionary_encode()
+        keys, same = distinct.dictionary, distinct.indices.to_numpy()
+        first = np.zeros(len(keys), np.int64)
+        first[same[::-1]] = np.arange(len(same))[::-1]
+
+        places = pc.index_in(keys, value_set=pa.array(self._keys)).fill_null(-1).to_numpy().copy()
+        self._again[places[places >= 0]] = True
+        missing = np.flatnonzero(places < 0)
+        a, b = start[first[missing]], end[first[missing]]
+        # A piece that begins with a blank and ends visibly reads the same between others.
+        joined = BLANK[block.data[a]] & (~np.isin(b, block.offsets[1:]) | (VISIBLE & ASCII)[block.data[b - 1]])
+        made = self._encode(block.data, a, b, joined)
+        places[missing] = len(self._keys) + np.arange(len(missing))
+        lists = pa.concat_arrays([self._ids, made])
+        found = lists.take(pa.array(places)).take(pa.array(same))
+        upto = found.offsets.to_numpy().astype(np.int64)
+        self._remember(lists, np.concatenate([self._keys, keys.to_numpy()[missing]]), missing, b - a <= LONG)
+        return found.flatten().to_numpy(), np.diff(upto[np.searchsorted(start, block.offsets)] - upto[0])
+
+    def _remember(self, lists: pa.ListArray, keys: np.ndarray, missing: np.ndarray, short: np.ndarray) -> None:
+        again = np.concatenate([self._again, np.zeros(len(missing), bool)])
+        kept = np.ones(len(keys), bool)
+        kept[len(self._keys):] = short
+        if len(keys) > REMEMBERED:               # go on with what came up again
+            kept &= again
+            again[:] = False
+        if not kept.all():
+            keys, again, lists = keys[kept], again[kept], lists.take(pa.array(np.flatnonzero(kept)))
+        self._keys, self._again, self._ids = keys, again, lists
+
+
+def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """(ids with ``end_id`` behind each text, first place of each text and the end)."""
+    return np.insert(ids, np.cumsum(counts), end_id), np.concatenate([[0], np.cumsum(counts + 1)])
 
 
 def tokenizer_file(path: str | None = None) -> str:

@@ -5,9 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from brisa.llm.blocks import text_blocks
 from brisa.llm.packing import pack
 from brisa.llm.token_files import read_token_files, token_file_digest, write_token_files
 from brisa.llm.tokens import Encoder, tokenizer_file
@@ -29,8 +31,14 @@ def test_encoder_agrees_with_tokenizer(plain):
         encoder = Encoder(file.read())
     rng = random.Random(4)
     texts = ODD + ["".join(rng.choice(["a", "É", " ", "\n", ".", "'s", "7", "\t", "the"]) for _ in range(60)) for _ in range(400)]
-    for text, ids in zip(texts, encoder(texts)):
-        assert np.frombuffer(ids, np.uint32).tolist() == plain(text), text
+    rows = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    seen = 0
+    for block in text_blocks([rows, rows], limit=2_000):     # the second time from what is remembered
+        ids, counts = encoder(block)
+        for own in np.split(ids, np.cumsum(counts)[:-1]):
+            assert own.tolist() == plain(texts[seen % len(texts)]), texts[seen % len(texts)]
+            seen += 1
+    assert seen == 2 * len(texts)
 
 
 def rows():
@@ -83,3 +91,10 @@ def test_empty_tables(spark, scratch):
     assert pack(none).count() == 0
     write_token_files(none, os.path.join(scratch, "none"))
     assert token_file_digest(read_token_files(spark, os.path.join(scratch, "none"))).count() == 0
+
+
+def test_numbers_of_token_files_over_many_ranges(spark, scratch):
+    docs = spark.range(0, 400_000, 1, 16).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("x").alias("ids"))
+    write_token_files(docs, os.path.join(scratch, "many"))
+    digest = token_file_digest(read_token_files(spark, os.path.join(scratch, "many")))
+    assert digest.agg(F.count("*"), F.count_if(F.col("start") != 3 * F.col("doc_id"))).first() == (400_000, 0)
