@@ -109,8 +109,8 @@ class Words:
     ranges: RangeHash
 
 
-def words_of(block: TextBlock) -> Words:
-    inside = IS_WORD[block.data]
+def words_of(block: TextBlock, is_word: np.ndarray = IS_WORD) -> Words:
+    inside = is_word[block.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = np.zeros(len(inside) + 1, bool)
