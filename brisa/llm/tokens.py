@@ -19,7 +19,8 @@ from pyspark.sql import SparkSession
 
 from brisa.llm.blocks import RangeHash, TextBlock, ranges
 
-REMEMBERED = 400_000       # pieces that a worker remembers at most, about 40 bytes each
+REMEMBERED = 1_000_000       # pieces that a worker remembers at most, about 40 bytes each
+NEWEST = 1 << 16           # remembered pieces that are not sorted yet
 LONG = 64                  # longer pieces are encoded anew each time
 _encoders: dict[bytes, "Encoder"] = {}
 
@@ -35,24 +36,25 @@ LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 MARK = VISIBLE & ~LETTER
 MARK[[0x27, *range(0x30, 0x3A), *range(0x80, 0x100)]] = False
 ASCII = np.arange(256) < 0x80
+# A cut needs the same bit of what begins behind it and of what stands before it: 1 for blanks, 2 for marks.
+BEFORE = (VISIBLE + 2 * LETTER).astype(np.uint8)
 # UTF-8 of the blanks beyond ASCII, as numbers.
 WIDE_BLANKS = np.array([int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                                                                   0x202F, 0x205F, 0x3000)])
 
 
-def _piece_starts(block: TextBlock, marks: np.ndarray) -> np.ndarray:
+def _piece_starts(block: TextBlock, begins: np.ndarray) -> np.ndarray:
     """Places where texts begin, where a blank follows a visible character, and where a mark follows a letter."""
     data = block.data
     cut = np.zeros(len(data), bool)
-    cut[1:] = BLANK[data[1:]] & VISIBLE[data[:-1]]
+    cut[1:] = begins[data[1:]] & BEFORE[data[:-1]]
     wide = np.flatnonzero(cut)
     wide = wide[data[wide - 1] >= 0x80]
     two = data[wide - 2].astype(np.int64) << 8 | data[wide - 1]
     three = data[wide - 3].astype(np.int64) << 16 | two
     cut[wide[np.isin(two, WIDE_BLANKS) | np.isin(three, WIDE_BLANKS)]] = False
-    cut[1:] |= marks[data[1:]] & LETTER[data[:-1]]
-    begins = block.offsets[:-1]
-    cut[begins[begins < block.offsets[1:]]] = True
+    first = block.offsets[:-1]
+    cut[first[first < block.offsets[1:]]] = True
     return np.flatnonzero(cut)
 
 
@@ -75,11 +77,13 @@ class Encoder:
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for written, token in vocabulary.items():
             self._bytes[token] = len(written.encode()) if token in special else len(written)
-        self._marks = MARK.copy()            # a cut must not fall inside a special token
+        marks = MARK.copy()                  # a cut must not fall inside a special token
         for token in special.values():
-            self._marks[list(token.content.encode()[1:])] = False
+            marks[list(token.content.encode()[1:])] = False
+        self._begins = (BLANK + 2 * marks).astype(np.uint8)
         self._keys, self._ids = np.zeros(0, np.uint64), _lists(np.zeros(0, np.int64), np.zeros(0, np.uint32))
         self._again = np.zeros(0, bool)
+        self._sorted, self._order = self._keys, np.zeros(0, np.int64)     # of the pieces remembered first
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -104,7 +108,7 @@ class Encoder:
 
     def __call__(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, number of ids of each text)."""
-        start = _piece_starts(block, self._marks)
+        start = _piece_starts(block, self._begins)
         if not len(start):
             return np.zeros(0, np.uint32), np.zeros(len(block), np.int64)
         end = np.append(start[1:], len(block.data))
@@ -113,7 +117,7 @@ class Encoder:
         first = np.zeros(len(keys), np.int64)
         first[same[::-1]] = np.arange(len(same))[::-1]
 
-        places = pc.index_in(keys, value_set=pa.array(self._keys)).fill_null(-1).to_numpy().copy()
+        places = self._find(keys)
         self._again[places[places >= 0]] = True
         missing = np.flatnonzero(places < 0)
         a, b = start[first[missing]], end[first[missing]]
@@ -127,6 +131,19 @@ class Encoder:
         self._remember(lists, np.concatenate([self._keys, keys.to_numpy()[missing]]), missing, b - a <= LONG)
         return found.flatten().to_numpy(), np.diff(upto[np.searchsorted(start, block.offsets)] - upto[0])
 
+    def _find(self, keys: pa.Array) -> np.ndarray:
+        """Place of each key among the remembered pieces, -1 if it is new."""
+        if len(self._keys) - len(self._sorted) > NEWEST:
+            self._order = np.argsort(self._keys)
+            self._sorted = self._keys[self._order]
+        recent = pc.index_in(keys, value_set=pa.array(self._keys[len(self._sorted):])).fill_null(-1).to_numpy().astype(np.int64)
+        places = np.where(recent >= 0, recent + len(self._sorted), -1)
+        if len(self._sorted):
+            keys = keys.to_numpy()
+            at = np.minimum(np.searchsorted(self._sorted, keys), len(self._sorted) - 1)
+            places = np.where(self._sorted[at] == keys, self._order[at], places)
+        return places
+
     def _remember(self, lists: pa.ListArray, keys: np.ndarray, missing: np.ndarray, short: np.ndarray) -> None:
         again = np.concatenate([self._again, np.zeros(len(missing), bool)])
         kept = np.ones(len(keys), bool)
@@ -134,6 +151,7 @@ class Encoder:
         if len(keys) > REMEMBERED:               # go on with what came up again
             kept &= again
             again[:] = False
+            self._sorted = self._keys[:0]
         if not kept.all():
             keys, again, lists = keys[kept], again[kept], lists.take(pa.array(np.flatnonzero(kept)))
         self._keys, self._again, self._ids = keys, again, lists
