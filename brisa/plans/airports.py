@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.operators.relational import count_by, global_rank, lookup_counts, top_by_lookup, top_k
+from brisa.session import job_dir
 from brisa.sinks import write_lines
 from brisa.sources.tables import read_table
 
@@ -110,8 +111,8 @@ def country_airport_types(spark: SparkSession, base_dir: str, country: str = "XU
                           output: str | None = None) -> DataFrame:
     """Airport types of one country with counts, most frequent first.
 
-    With ``output`` set, the ``type: n`` lines are also written in rank order as
-    a text folder.
+    The ``type: n`` lines are also written in rank order to the text folder
+    ``output``, by default a fresh one.
     """
     airports = read_table(spark, base_dir, "airports").where(F.col("iso_country") == country)
     counts = count_by(airports, "type", name="airports")
@@ -120,6 +121,5 @@ def country_airport_types(spark: SparkSession, base_dir: str, country: str = "XU
         "type", "airports",
         F.concat(F.col("type"), F.lit(": "), F.col("airports").cast("string")).alias("line"),
         F.col("rank").cast("int").alias("rank"))
-    if output:
-        write_lines(result, output, "line", ["rank"])
+    write_lines(result, output or job_dir(spark, "country_airport_types"), "line", ["rank"])
     return result

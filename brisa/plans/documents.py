@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brisa.functions.text import SPANISH_STOP_WORDS, ascii_words, space_tokens
 from brisa.operators.relational import spread
 from brisa.operators.text import ranked_tokens, token_counts, top_tokens
+from brisa.session import job_dir
 from brisa.sinks import write_lines
 
 
@@ -74,13 +75,12 @@ WHERE word NOT IN ('que','en','de','y','la','el') GROUP BY word
 def word_count_saved(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Full ranked word count without stop words, lines in tuple form ``('word', n)``.
 
-    With ``output`` set the lines are written in rank order as a text folder.
+    The lines are written in rank order to the text folder ``output``, by default a fresh one.
     """
     docs = _documents(spark, base_dir).where(F.col("text").isNotNull())
     ranked = ranked_tokens(docs, space_tokens("text"), SPANISH_STOP_WORDS)
     result = ranked.select(
         F.col("rank").cast("bigint").alias("rank"), "word", "occurrences",
         F.format_string("('%s', %d)", F.col("word"), F.col("occurrences")).alias("line"))
-    if output:
-        write_lines(result, output, "line", ["rank"])
+    write_lines(result, output or job_dir(spark, "word_count_saved"), "line", ["rank"])
     return result

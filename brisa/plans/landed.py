@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brisa.functions.topics import parse_object
 from brisa.operators.relational import count_by, global_rank
+from brisa.session import job_dir
 from brisa.sinks import write_lines
 from brisa.sources.landed import csv_fields, data_lines, folder, split_literal
 from brisa.sources.tables import read_table
@@ -117,7 +119,8 @@ def film_location_report(spark: SparkSession, base_dir: str, min_locations: int
     """Report of films with many locations, then the film count and mean locations.
 
     Body lines read ``(n, title)`` ranked by n descending then title; the footer
-    holds the totals. With ``output`` set the lines are written in order.
+    holds the totals. The lines are written in order to the text folder ``output``,
+    by default a fresh one.
     """
     many = films_with_many_locations(spark, base_dir, min_locations)
     ranked = global_rank(many, [F.col("locations").desc(), F.col("title").asc()])
@@ -137,8 +140,7 @@ def film_location_report(spark: SparkSession, base_dir: str, min_locations: int
                  F.col("mean").alias("value")))).alias("r"))
     footer = footer.select(F.lit(2).alias("section"), "r.rank", "r.line", "r.value")
     report = body.unionByName(footer)
-    if output:
-        write_lines(report, output, "line", ["section", "rank"])
+    write_lines(report, output or job_dir(spark, "film_location_report"), "line", ["section", "rank"])
     return report
 
 
@@ -184,15 +186,13 @@ def station_feed_to_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Declared subset of restaurant fields; other members of the objects are skipped.
-RESTAURANT_SCHEMA = "borough STRING, cuisine STRING, name STRING, restaurant_id STRING, _corrupt STRING"
+RESTAURANT_SCHEMA = "borough STRING, cuisine STRING, name STRING, restaurant_id STRING"
 
 
 def restaurant_records(lines: DataFrame) -> DataFrame:
     """Parse restaurant JSON lines with the declared fields; invalid lines are left out."""
-    parsed = lines.select("path", "line_no", F.from_json(
-        "line", RESTAURANT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    ).alias("r"))
-    return (parsed.where(F.col("r").isNotNull() & F.col("r._corrupt").isNull())
+    parsed = lines.select("path", "line_no", parse_object("line", RESTAURANT_SCHEMA).alias("r"))
+    return (parsed.where(F.col("r").isNotNull())
             .select("path", "line_no", "r.borough", "r.cuisine", "r.name", "r.restaurant_id"))
 
 

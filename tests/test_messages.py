@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from brisa.functions.topics import topic_matches
+from brisa.functions.topics import parse_object, topic_matches
 from brisa.operators.asof import latest_setting_as_of
 from brisa.plans import messages as plan
 from tests.oracle import assert_matches
@@ -55,3 +55,28 @@ def test_as_of_brute_force_small_buckets(spark):
     for seq, site, ts in ev:
         cands = [(t, s, p) for (k, t, s, p) in st if k == site and (t, s) <= (ts, seq)]
         assert got[seq] == (max(cands)[2] if cands else 1), seq
+
+
+def test_payloads_must_be_one_json_object(spark):
+    texts = ['{"a": "x", "n": 1.5}', ' {"n": 2} ', '{"a": "x"} xyz', '{"a": "x"} {"a": "y"}', '{"a": "x"},{"a": "y"}', "{'a': 'x'}",
+             '{"a": "x"', '[{"a": "x"}]', "7", "null", "", None, '{"n": "NaN"}', '{"n": NaN}', '{"a": 5}', "{}"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: tuple(r.j) for r in df.select("i", parse_object("t", "a STRING, n DOUBLE").alias("j")).where("j is not null").collect()}
+    assert got == {0: ("x", 1.5), 1: (None, 2.0), 14: ("5", None), 15: (None, None)}
+
+
+def test_periods_are_whole_numbers(spark):
+    import datetime
+    periods = {"5.0": 5, "2.5": 2, "-2.5": -2, "1e2": 100, '"7"': 7, '" +8 "': 8, '"2.5"': None, "3000000000": None, "true": None,
+               "null": None, "[7]": None, '"NaN"': None, "2147483647": 2147483647}
+    rows = [(i, "sensehat/a/commands", f'{{"period": {p}}}'.encode(), datetime.datetime(2026, 6, 1)) for i, p in enumerate(periods)]
+    df = spark.createDataFrame([*rows, (99, "sensehat/a/commands", b"{}", datetime.datetime(2026, 6, 1))],
+                               "seq long, topic string, payload binary, ts timestamp")
+    got = {r.seq: r.period for r in plan.period_commands(df).collect()}
+    assert got == {i: p for i, p in enumerate(periods.values()) if p is not None} | {99: 1}
+
+
+def test_rejected_commands_are_written(spark, sf0001, scratch):
+    out = os.path.join(scratch, "rejected")
+    verdicts = plan.validate_commands(spark, sf0001, rejected_output=out)
+    assert spark.read.parquet(out).count() == verdicts.where("verdict != 'accepted'").count() > 0
