@@ -7,6 +7,7 @@ Python loop runs per word or per character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,10 +37,13 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the rolling multiplier and of its inverse, modulo 2^64."""
     if len(_powers[0]) <= n:
         size = max(n + 1, BLOCK_BYTES + 4096)
-        for slot, base in enumerate((_MULTIPLIER, _INVERSE)):
-            steps = np.full(size, base, np.uint64)
+        both = [np.full(size, base, np.uint64) for base in (_MULTIPLIER, _INVERSE)]
+        for steps in both:
             steps[0] = 1
-            _powers[slot] = np.multiply.accumulate(steps)
+            np.multiply.accumulate(steps, out=steps)
+        if size > 4 * BLOCK_BYTES:          # for one very long text only
+            return both[0], both[1]
+        _powers[:] = both
     return _powers[0], _powers[1]
 
 
@@ -67,6 +71,13 @@ class TextBlock:
         return len(self.offsets) - 1
 
 
+def give_back() -> None:
+    """Return freed memory to the system; workers live on, and the next stage may need it for other things."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Blocks of at most ``limit`` bytes (a longer text forms its own block); null text is empty."""
@@ -88,6 +99,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield TextBlock(batch.slice(first, last - first), data[offsets[first]: offsets[last]],
                             offsets[first: last + 1] - offsets[first])
             first = last
+    give_back()
 
 
 # Words are runs of anything but the blank characters 0x20 and 0x09 to 0x0D.

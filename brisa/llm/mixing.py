@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brisa.llm.tables import bounded, documents, kept
+from brisa.llm.tables import bounded, documents, free_name, kept
 from brisa.operators.relational import prefix_sum
 
 MOST_REPEATS = 3
@@ -98,9 +98,9 @@ def mix_plan(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES,
 
 def mixed(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` in training order, each as often as :func:`mix_plan` uses it."""
-    times = kept(mix_plan(docs, schedules, seed).select(F.col("doc_id").alias("_id"), F.explode("times").alias("_time")),
-                 "mix_times")
-    return (docs.join(bounded(times), F.col("doc_id") == F.col("_id")).drop("_id").orderBy("_time", "doc_id").drop("_time"))
+    of, time = free_name(docs, "_id"), free_name(docs, "_time")
+    times = kept(mix_plan(docs, schedules, seed).select(F.col("doc_id").alias(of), F.explode("times").alias(time)), "mix_times")
+    return docs.join(bounded(times), F.col("doc_id") == F.col(of)).orderBy(time, "doc_id").select(docs.columns)
 
 
 def mixed_documents(spark, base_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brisa.llm.bit_sets import bit_set, held
 from brisa.llm.blocks import TextBlock, Words, mix, powers, shingles, sliding_least, text_blocks, words_of
 from brisa.llm.components import connected_components
 from brisa.llm.ngram_join import LIST_MEMBERS, _verify
@@ -80,8 +81,15 @@ def _paragraphs(block: TextBlock, words: Words) -> tuple[np.ndarray, np.ndarray]
     return both[:, 0], both[:, 1]
 
 
-def _places(bands: int, rows: int):
-    """Byte range and content hash of every window and paragraph; paragraphs have band keys."""
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        words = words_of(block)
+        if len(words.hash):
+            yield pa.RecordBatch.from_arrays([pa.array(_windows(words)[2].view(np.int64))], ["content"])
+
+
+def _places(bands: int, rows: int, repeated: np.ndarray):
+    """Byte range and content hash of the windows in a bit set and of every paragraph; paragraphs have band keys."""
     salts = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
 
     def rows_of(block: TextBlock, words: Words, begin: np.ndarray, end: np.ndarray, content: np.ndarray, keys: pa.Array):
@@ -99,6 +107,8 @@ def _places(bands: int, rows: int):
             if not len(found):
                 continue
             begin, end, content = _windows(words)
+            again = held(repeated, content)
+            begin, end, content = begin[again], end[again], content[again]
             yield rows_of(block, words, begin, end, content, pa.nulls(len(begin), pa.list_(pa.int64())))
 
             begin, end = _paragraphs(block, words)
@@ -264,7 +274,9 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float
     """
     bands, rows = tune_bands(similarity, recall)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = kept(texts.mapInArrow(_places(bands, rows),
+    # Most windows occur once; counting bare hashes first leaves their places unwritten.
+    twice = texts.select("text").mapInArrow(_window_hashes, "content long").groupBy("content").count().where("count > 1")
+    found = kept(texts.mapInArrow(_places(bands, rows, bit_set(twice, "content")),
                                   "doc_id long, start long, end long, content long, bands array<long>"), "paragraphs")
     runs = _shared_runs(texts, found.where("bands is null").drop("bands"))
     found = found.where("bands is not null")

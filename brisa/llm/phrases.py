@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brisa.llm.bit_sets import bit_set
+from brisa.llm.bit_sets import held as held_in
 from brisa.llm.blocks import TextBlock, complete_runs, mix, ranges, text_blocks, words_of
 from brisa.llm.quotient_filter import SCHEMA, QuotientFilter, as_batch
 from brisa.llm.tables import bounded, documents, kept
 
 MOST_WORDS = 4
 KNOWN_WORDS = 4_000_000    # frequent words with ids, 8 bytes each in every task; phrases with others are counted as texts
-PAIR_BITS = 27             # a set of frequent pairs in so many bits; pairs that it holds by chance cost time only
 SHARD_WORDS = 1 << 21      # words of the corpus for each shard of the merged filters
 HELD = 1 << 21             # counters that a task holds before it passes them on
 
@@ -86,10 +87,6 @@ def _ids(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == keys, at + 1, 0).astype(np.uint64)
 
 
-def _pair_bit(pair: np.ndarray) -> np.ndarray:
-    return (mix(pair) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-
 def _count_runs(docs: DataFrame, sizes: tuple[int, ...], known: np.ndarray, pairs: np.ndarray | None, least: int, bits: int) -> DataFrame:
     """(key1 .. key4, pair, n) of frequent runs of known words; with ``pairs``, of those whose pairs are all in it."""
     sent = docs.sparkSession.sparkContext.broadcast((known, pairs))
@@ -102,8 +99,7 @@ def _count_runs(docs: DataFrame, sizes: tuple[int, ...], known: np.ndarray, pair
             pair = word[:-1] << np.uint64(32) | word[1:]
             linked = (words.piece[:-1] == words.piece[1:]) & (word[:-1] > 0) & (word[1:] > 0)
             if pairs is not None:
-                bit = _pair_bit(pair)
-                linked &= pairs[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+                linked &= held_in(pairs, pair)
             for size in sizes:
                 runs = max(len(word) - size + 1, 0)
                 first = np.flatnonzero(np.logical_and.reduce([linked[k: k + runs] for k in range(size - 1)])) if runs else np.zeros(0, int)
@@ -135,20 +131,6 @@ def _count_runs(docs: DataFrame, sizes: tuple[int, ...], known: np.ndarray, pair
             .mapInArrow(merge, "key1 long, key2 long, key3 long, key4 long, pair long, n long"))
 
 
-def _pair_set(pairs: DataFrame) -> np.ndarray:
-    """Bits of the frequent pairs, put together in Spark; at most 2^PAIR_BITS / 64 numbers reach the driver."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = _pair_bit(batch.column("pair").to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bit >> 6), pa.array((np.uint64(1) << (bit & 63).astype(np.uint64)).view(np.int64))], ["place", "bits"])
-
-    found = pairs.select("pair").mapInArrow(places, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bits = np.zeros(1 << PAIR_BITS - 6, np.int64)
-    bits[found.column("place").to_numpy()] = found.column("bits").to_numpy()
-    return bits.view(np.uint8)
-
-
 def _spelled(runs: DataFrame, words: DataFrame, size: int) -> DataFrame:
     """(lang, words, n) of runs of ``size`` words from their keys."""
     for k in range(1, size + 1):
@@ -199,7 +181,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, known_words: int = KNOWN_
     named = bounded(words.select("lang", "word", "key"), n_words)
 
     pairs = kept(_count_runs(docs, (2,), known, None, least, bits), "phrase_pairs")
-    longer = kept(_count_runs(docs, (3, 4), known, _pair_set(pairs), least, bits), "phrase_runs")
+    longer = kept(_count_runs(docs, (3, 4), known, bit_set(pairs, "pair"), least, bits), "phrase_runs")
     found = [words.select("lang", F.array("word").alias("words"), "n"), _spelled(pairs, named, 2),
              _spelled(longer.where("key4 = 0"), named, 3), _spelled(longer.where("key4 != 0"), named, 4)]
     if len(known) < n_words:

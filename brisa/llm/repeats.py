@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brisa.llm.blocks import RangeHash, complete_runs, mix, ranges, run_starts, sliding_least, text_blocks
-from brisa.llm.tables import bounded, documents, fold, kept
+from brisa.llm.tables import bounded, documents, fold, free_name, kept
 
 HEAD_PART = 8             # suffixes are ordered by the hash of their first length / 8 bytes
 PLACE_BITS = 24           # a text is sampled in pieces of at most 2^24 bytes
@@ -289,20 +289,20 @@ def without_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> Dat
 
     Characters that a cut leaves incomplete go too; null texts stay null.
     """
-    spans = kept(repeated_spans(docs, length, batches), "repeats").withColumnRenamed("doc_id", "_of")
-    size = spans.agg(F.sum(F.size("starts"))).first()[0] or 0
-    columns = docs.columns
+    found = kept(repeated_spans(docs, length, batches), "repeats")
+    size = found.agg(F.sum(F.size("starts"))).first()[0] or 0
+    columns, of, cuts = docs.columns, free_name(docs, "_of"), free_name(docs, "_cuts")
+    spans = found.select(F.col("doc_id").alias(of), F.struct("starts", "ends").alias(cuts))
 
     def strip(batches):
         for block in text_blocks(batches):
-            valid, starts, ends = (x.to_pylist() for x in (block.rows.column("text").is_valid(),
-                                                           block.rows.column("starts"), block.rows.column("ends")))
-            texts = [_rest(block.data[a:b], *spans).decode(errors="ignore") if has_text else None
-                     for has_text, a, b, *spans in zip(valid, block.offsets, block.offsets[1:], starts, ends)]
+            valid, spans = block.rows.column("text").is_valid().to_pylist(), block.rows.column(cuts).to_pylist()
+            texts = [_rest(block.data[a:b], *(own.values() if own else (None, None))).decode(errors="ignore") if has_text else None
+                     for has_text, a, b, own in zip(valid, block.offsets, block.offsets[1:], spans)]
             texts = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([texts if c == "text" else block.rows.column(c) for c in columns], columns)
 
-    return docs.join(bounded(spans, size), F.col("doc_id") == F.col("_of"), "left").mapInArrow(strip, docs.schema)
+    return docs.join(bounded(spans, size), F.col("doc_id") == F.col(of), "left").mapInArrow(strip, docs.schema)
 
 
 def documents_without_repeats(spark, base_dir: str) -> DataFrame:

@@ -38,3 +38,11 @@ def bounded(df: DataFrame, rows: int | None = None) -> DataFrame:
 def fold(column: str | Column, parts: int) -> Column:
     """A well-spread number from 0 to parts - 1 for each value."""
     return F.pmod(F.xxhash64(F.col(column) if isinstance(column, str) else column), F.lit(parts))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one when ``df`` already has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -52,3 +52,10 @@ def test_mixed_rows_keep_all_columns(spark):
     assert out.columns == docs.columns
     assert out.count() == mix_plan(docs).agg(F.sum(F.size("times"))).first()[0]
     assert mixed(docs.where(F.lit(False))).count() == 0
+
+
+def test_rows_keep_columns_with_clashing_names(spark):
+    docs = made_documents(spark).limit(200).selectExpr("doc_id", "source", "text", "doc_id + 1 as _id", "2 as _time", "3 as times")
+    found = mixed(docs)
+    assert found.columns == docs.columns
+    assert found.where("_id = doc_id + 1 and _time = 2 and times = 3").count() == found.count() > 0

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from brisa.llm.repeats import remove_repeats
+from brisa.llm.repeats import remove_repeats, without_repeats
 
 
 def expected(docs, length):
@@ -74,3 +74,13 @@ def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([(1, "a", 1, 2)], "doc_id long, text string, head int, low int")
     assert [tuple(r)[:2] for r in remove_repeats(df, batches=1).collect()] == [(1, 1)]
     assert remove_repeats(df.where(F.lit(False)), batches=1).count() == 0
+
+
+def test_rows_keep_columns_with_clashing_names(spark):
+    shared = "shared passage " * 5
+    df = spark.createDataFrame([(1, "1|" + shared, 7, 8, "x"), (2, shared + "|2", 9, 10, None), (3, None, 1, 1, "")],
+                               "doc_id long, text string, starts int, ends int, _of string")
+    got = {tuple(r) for r in without_repeats(df, length=40, batches=1).collect()}
+    assert {r[0]: r[2:] for r in got} == {1: (7, 8, "x"), 2: (9, 10, None), 3: (1, 1, "")}
+    texts = {r[0]: r[1] for r in got}
+    assert texts[1].startswith("1|") and texts[2].endswith("|2") and texts[3] is None and len(texts[1] + texts[2]) < 20
