@@ -166,6 +166,7 @@ def complete_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         rest.append(batch.slice(last))
     if rest:
         yield pa.Table.from_batches(rest)
+    give_back()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from brisa.llm.blocks import RangeHash, TextBlock, ranges
 
-REMEMBERED = 1_000_000       # pieces that a worker remembers at most, about 40 bytes each
+REMEMBERED = 500_000         # pieces that a worker remembers at most, about 40 bytes each
 NEWEST = 1 << 16           # remembered pieces that are not sorted yet
 LONG = 64                  # longer pieces are encoded anew each time
 _encoders: dict[bytes, "Encoder"] = {}
