@@ -3,7 +3,7 @@
 Each zone is assigned to the grid cells its parts' bounding boxes cover; each
 point computes its own cell. The equi-join on the cell keeps candidate pairs
 local, and the exact test (borders inside, holes honoured) runs only on them.
-The zone side is broadcast only when its cell count is under a limit;
+The zone side is broadcast only when its shapes, repeated for each cell, are under a limit;
 otherwise both sides shuffle on the cell and adaptive execution splits a hot
 cell (one address may hold a tenth of all points).
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from brisa.functions.geometry import bbox, in_polygon, multipolygon
 from brisa.operators.relational import spread
 
-# Largest number of (zone, cell) rows shipped to every task.
-MAX_BROADCAST_CELLS = 2_000_000
+# Largest size of the (zone, cell) rows shipped to every task; each carries the shape of its zone.
+MAX_BROADCAST_BYTES = 128 << 20
 # Aim for about this many cells over all zone parts when choosing the cell size.
 TARGET_CELLS = 20_000
 
@@ -56,11 +56,13 @@ def point_in_polygon_join(points: DataFrame, zones: DataFrame, x: str = "x", y:
     a point matches a MultiPolygon zone once, whichever part holds it.
     """
     zone_cols = list(zone_cols)
-    shaped = with_shapes(zones.select(*zone_cols, "geometry")).drop("geometry")
+    # GeoJSON text takes about as many bytes as the coordinates read from it.
+    shaped = (with_shapes(zones.select(*zone_cols, "geometry"))
+              .withColumn("_bytes", F.coalesce(F.octet_length("geometry"), F.lit(0)) + 100).drop("geometry"))
     cell = cell or choose_cell_size(shaped)
     cells = zone_cells(shaped, cell)
-    if cells.count() <= MAX_BROADCAST_CELLS:
-        cells = F.broadcast(cells)
+    small = (cells.agg(F.sum("_bytes")).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    cells = F.broadcast(cells.drop("_bytes")) if small else cells.drop("_bytes")
     px, py = F.col(x), F.col(y)
     located = spread(points).withColumn("cx", F.floor(px / cell)).withColumn("cy", F.floor(py / cell))
     candidates = located.join(cells, ["cx", "cy"])

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -36,25 +36,28 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_csv_lenient(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """CSV whose header lines are skipped and whose malformed lines are dropped.
+    """CSV without the first line of each file and without malformed lines.
 
-    Each line is parsed whole with ``from_csv`` and a corrupt-record field, so
+    Empty text fields are texts; empty numbers are malformed. Each line is parsed whole with ``from_csv`` and a corrupt-record field, so
     a line is kept only when every declared column parses, whichever columns a
     later query reads (the plain DROPMALFORMED mode checks only those).
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ", _corrupt STRING"
-    lines = spark.read.text(path)
-    first = lines.select(F.col("value")).first()
-    # Files share one header line; every copy of it (one per file) is skipped.
-    body = lines if first is None else lines.where(F.col("value") != first[0])
+    # One column that takes the whole line; the reader itself leaves out the first line of each file.
+    body = (spark.read.schema("value STRING").option("header", "true").option("sep", "\u0001").option("quote", "")
+            .option("escape", "\u0001").csv(path).where(F.col("value").isNotNull()))
     parsed = body.select(
         F.from_csv("value", ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("r"),
         F.size(F.split("value", ",", -1)).alias("_fields"))
     ok = F.col("r._corrupt").isNull() & (F.col("_fields") == len(schema.fields))
-    for f in schema.fields:
-        ok = ok & F.col(f"r.{f.name}").isNotNull()
-    return parsed.where(ok).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    for name in schema.names:
+        if name not in texts:
+            ok = ok & F.col(f"r.{name}").isNotNull()
+    # An empty field is parsed as null.
+    return parsed.where(ok).select(*[F.coalesce(F.col(f"r.{name}"), F.lit("")).alias(name) if name in texts
+                                     else F.col(f"r.{name}").alias(name) for name in schema.names])
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:

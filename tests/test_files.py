@@ -48,6 +48,14 @@ def test_lenient_csv_drops_bad_rows_whatever_is_read(spark, scratch):
     assert sorted(r.city for r in both.collect()) == ["A", "E", "F"]
 
 
+def test_lenient_csv_keeps_empty_texts_and_rows_like_the_first_line(spark, scratch):
+    for i in range(2):
+        with open(os.path.join(scratch, f"{i}.csv"), "w") as fh:
+            fh.write('a,1\na,1\n,2\nb,\n')
+    rows = files.read_csv_lenient(spark, scratch, "name string, n int")
+    assert sorted(tuple(r) for r in rows.collect()) == [("", 2), ("", 2), ("a", 1), ("a", 1)]
+
+
 def test_json_readers(spark, sf001, scratch):
     src = _airports(spark, sf001).select("airport_id", "name", "iso_country", "elevation_ft")
     path = os.path.join(scratch, "airports_json")

@@ -121,16 +121,15 @@ def test_known_stats(spark):
 
 
 def test_mann_whitney_known_answer(spark):
-    # The two lists of 19 error rates of the decision-tree and logistic-regression runs.
-    tree = [0.0588, 0.0612, 0.0278, 0.1200, 0.0408, 0.0714, 0.0500, 0.0833, 0.0667, 0.0556,
-            0.0625, 0.0455, 0.0769, 0.0400, 0.0870, 0.0345, 0.0571, 0.0476, 0.1000]
-    logit = [0.3077, 0.0612, 0.4038, 0.2500, 0.3333, 0.1200, 0.2800, 0.3600, 0.1500, 0.3800,
-             0.2000, 0.3200, 0.3500, 0.1800, 0.2600, 0.3900, 0.3100, 0.2200, 0.3000]
-    rows = [(0, v) for v in tree] + [(1, v) for v in logit]
-    df = spark.createDataFrame(rows, "label int, target double")
+    # Error rates of a decision tree and a logistic regression over the same 19 splits.
+    tree = [0.0540541, 0.0384615, 0.0333333, 0.12, 0.0512821, 0.0689655, 0.0740741, 0.0344828, 0.0277778, 0.0588235,
+            0.107143, 0.0588235, 0.0333333, 0.0740741, 0.103448, 0.0740741, 0.0714286, 0.0588235, 0.037037]
+    logit = [0.309524, 0.377778, 0.362069, 0.333333, 0.0612245, 0.125, 0.0666667, 0.208333, 0.142857, 0.333333,
+             0.326531, 0.4, 0.27907, 0.307692, 0.265306, 0.319149, 0.214286, 0.403846, 0.2]
+    df = spark.createDataFrame([(0, v) for v in tree] + [(1, v) for v in logit], "label int, target double")
     r = stats.mann_whitney(df, "label", "target", 0, 1).first()
-    assert r.n_a == 19 and r.n_b == 19 and r.u_a + r.u_b == 361
-    assert min(r.u_a, r.u_b) < 40
+    assert (r.n_a, r.n_b) == (19, 19) and {r.u_a, r.u_b} == {16, 345}
+    assert math.isclose(abs(r.z), 4.79056, abs_tol=1e-5)
 
 
 def test_mann_whitney_against_numpy(spark, sf001):
