@@ -26,7 +26,7 @@ from brisa.llm.bit_sets import bit_set, held
 from brisa.llm.blocks import TextBlock, Words, mix, powers, shingles, sliding_least, text_blocks, words_of
 from brisa.llm.components import connected_components
 from brisa.llm.ngram_join import LIST_MEMBERS, _verify
-from brisa.llm.tables import documents, kept
+from brisa.llm.tables import discard, documents, kept
 
 LENGTH = 16                # words of a window, and of the shortest line that counts as a paragraph
 PART = 50                  # least words of a part; one changed word leaves 41 of 51 shingles
@@ -204,11 +204,12 @@ def _shared_runs(texts: DataFrame, windows: DataFrame) -> DataFrame:
                 .select("content", "copies", "doc_id", "first_id", "around", "first_around")
                 .mapInArrow(_extended, "content long, copies long, doc_id long, first_id long, start long, end long, "
                                        "first_start long, first_end long"))
-    others = kept(extended.unionByName(others.where("inner").drop("inner")), "shared_runs")
-    first = (others.groupBy("content", "copies", "first_id")
+    runs = kept(extended.unionByName(others.where("inner").drop("inner")), "shared_runs")
+    discard(others, around)
+    first = (runs.groupBy("content", "copies", "first_id")
              .agg(F.min("first_start").alias("start"), F.max("first_end").alias("end")))
     columns = ["start", "end", F.col("content").alias("cluster_id"), "copies"]
-    return (others.select("doc_id", *columns, F.lit(True).alias("removed"))
+    return (runs.select("doc_id", *columns, F.lit(True).alias("removed"))
             .unionByName(first.select(F.col("first_id").alias("doc_id"), *columns, F.lit(False).alias("removed"))))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from brisa.sources.tables import table_path
 
 # Identifiers that fit this many rows are joined by broadcast (about 8 bytes each); more are shuffled.
 BROADCAST_ROWS = 1_000_000
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()      # of the tables written in this run
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,7 +29,17 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = job_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`kept` wrote in this run, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def bounded(df: DataFrame, rows: int | None = None) -> DataFrame:
