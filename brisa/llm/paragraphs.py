@@ -26,7 +26,7 @@ from brisa.llm.bit_sets import bit_set, held
 from brisa.llm.blocks import TextBlock, Words, mix, powers, shingles, sliding_least, text_blocks, words_of
 from brisa.llm.components import connected_components
 from brisa.llm.ngram_join import LIST_MEMBERS, _verify
-from brisa.llm.tables import discard, documents, kept
+from brisa.llm.tables import discard, documents, free_shuffles, kept
 
 LENGTH = 16                # words of a window, and of the shortest line that counts as a paragraph
 PART = 50                  # least words of a part; one changed word leaves 41 of 51 shingles
@@ -284,6 +284,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, recall: float
     # One row for each content from here on; copies are only counted.
     contents = kept(found.groupBy("content").agg(F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"),
                                                  F.min(F.struct("doc_id", "start", "end")).alias("ref")), "contents")
+    free_shuffles(docs.sparkSession)
     near = _near_links(texts, contents, similarity)
     joined = connected_components(near, "a", "b")
 

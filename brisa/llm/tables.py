@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,15 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It learns which ones those are only when garbage is collected in the driver.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def bounded(df: DataFrame, rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most BROADCAST_ROWS short rows, else unchanged."""
     rows = df.count() if rows is None else rows
