@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_remembered: dict = {}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -71,6 +73,16 @@ class TextBlock:
         return len(self.offsets) - 1
 
 
+def remembered() -> dict:
+    """What a worker keeps from one partition of a stage to the next one; another stage starts with nothing."""
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if _remembered.setdefault("stage", stage) != stage:
+        _remembered.clear()
+        _remembered["stage"] = stage
+    return _remembered
+
+
 def give_back() -> None:
     """Return freed memory to the system; workers live on, and the next stage may need it for other things."""
     pa.default_memory_pool().release_unused()
@@ -81,6 +93,7 @@ def give_back() -> None:
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Blocks of at most ``limit`` bytes (a longer text forms its own block); null text is empty."""
+    remembered()
     for batch in batches:
         texts = batch.column(column)
         if texts.null_count:
@@ -154,6 +167,7 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
 
 def complete_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables that each hold all rows of their keys, from batches sorted by ``key`` (never null)."""
+    remembered()
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:

@@ -66,7 +66,11 @@ def _profile(size: int):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
         if tokens:
-            token, held = np.unique(np.concatenate(tokens), return_counts=True)
+            every = np.concatenate(tokens)
+            tokens.clear()
+            every.sort()
+            first = run_starts(every)
+            token, held = every[first], np.diff(np.append(first, len(every)))
             often = held >= 4
             token, held = pa.array(token[often].view(np.int64)), pa.array(held[often])
             gap = pa.nulls(len(token), pa.int64())

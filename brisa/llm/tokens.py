@@ -17,12 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from brisa.llm.blocks import RangeHash, TextBlock, ranges
+from brisa.llm.blocks import RangeHash, TextBlock, ranges, remembered
 
 REMEMBERED = 500_000         # pieces that a worker remembers at most, about 40 bytes each
 NEWEST = 1 << 16           # remembered pieces that are not sorted yet
 LONG = 64                  # longer pieces are encoded anew each time
-_encoders: dict[bytes, "Encoder"] = {}
 
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -176,8 +175,9 @@ def shared_encoder(spark: SparkSession, path: str | None = None):
 
     def encoder() -> Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if key not in _encoders:
-            _encoders[key] = Encoder(sent.value)
-        return _encoders[key]
+        kept = remembered()
+        if key not in kept:
+            kept[key] = Encoder(sent.value)
+        return kept[key]
 
     return encoder
