@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +57,57 @@ def plan_feasibility(shifts: DataFrame, max_hours: int = 10) -> DataFrame:
     """Per plan: the longest shift and whether none exceeds ``max_hours``."""
     longest = shifts.groupBy("plan_id").agg(F.max("duration").alias("longest"))
     return longest.select("plan_id", (F.col("longest") <= max_hours).alias("feasible"), "longest")
+
+
+def breed_roster(shifts: DataFrame, free_starts: int = 10, attempts: int = 20) -> DataFrame:
+    """One cheap roster (day, employee_id, start, duration) made of the shifts of many plans.
+
+    An employee's start and duration of a day each come from any plan's shift of that
+    employee on that day; a start may also be any of the first ``free_starts`` hours.
+    Days don't affect each other's cost. On each, one shift after the other moves to
+    its cheapest place until no single change helps, from several first rosters: that
+    of the cheapest plan and random ones. The plans reach this search as sets of hours,
+    whose size doesn't grow with their number.
+    """
+    cheapest = staffing_cost(shift_coverage(shifts)).orderBy("cost", "plan_id").limit(1).select("plan_id")
+    model = (shifts.join(F.broadcast(cheapest), "plan_id").groupBy("day", "employee_id")
+             .agg(F.min(F.struct("start", "duration")).alias("model")))
+    free = F.array(*(F.lit(hour) for hour in range(free_starts)))
+    choices = (shifts.groupBy("day", "employee_id")
+               .agg(F.array_sort(F.array_union(F.collect_set("start"), free)).alias("starts"),
+                    F.array_sort(F.collect_set("duration")).alias("durations"))
+               .join(model, ["day", "employee_id"], "left")
+               .select("day", "employee_id", "starts", "durations", F.col("model.start").alias("model_start"),
+                       F.col("model.duration").alias("model_duration")))
+    need = np.zeros(HOURS, np.int64)
+    for first, last, staff in HOURLY_DEMAND:
+        need[first: last + 1] = staff
+
+    def search(day: pd.DataFrame) -> pd.DataFrame:
+        day = day.sort_values("employee_id")
+        hours = np.arange(HOURS)
+        options = [np.array([(s, d) for s in row.starts for d in row.durations]) for row in day.itertuples()]
+        present = [((o[:, :1] <= hours) & (hours < o.sum(axis=1)[:, None])).astype(np.int64) for o in options]
+        draw = np.random.default_rng(0)
+        best, chosen = None, None
+        for attempt in range(attempts):
+            at = [int(draw.integers(len(o))) for o in options]
+            if not attempt:
+                for k, row in enumerate(day.itertuples()):
+                    same = np.flatnonzero((options[k] == (row.model_start, row.model_duration)).all(axis=1))
+                    at[k] = int(same[0]) if len(same) else at[k]
+            staff = sum(p[i] for p, i in zip(present, at))
+            cost, moved = int(np.abs(staff - need).sum()), True
+            while moved:
+                moved = False
+                for k, p in enumerate(present):
+                    costs = np.abs(staff - p[at[k]] + p - need).sum(axis=1)
+                    if costs.min() < cost:
+                        cost, new, moved = int(costs.min()), int(costs.argmin()), True
+                        staff, at[k] = staff - p[at[k]] + p[new], new
+            if best is None or cost < best:
+                best, chosen = cost, list(at)
+        shift = np.array([o[i] for o, i in zip(options, chosen)])
+        return pd.DataFrame({"day": day["day"], "employee_id": day["employee_id"], "start": shift[:, 0], "duration": shift[:, 1]})
+
+    return choices.groupBy("day").applyInPandas(search, "day int, employee_id int, start int, duration int")

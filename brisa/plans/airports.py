@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.operators.relational import count_by, global_rank, lookup_counts, top_by_lookup, top_k
+from brisa.operators.sphere import nearest_place
 from brisa.session import job_dir
 from brisa.sinks import write_lines
 from brisa.sources.tables import read_table
@@ -123,3 +124,11 @@ def country_airport_types(spark: SparkSession, base_dir: str, country: str = "XU
         F.col("rank").cast("int").alias("rank"))
     write_lines(result, output or job_dir(spark, "country_airport_types"), "line", ["rank"])
     return result
+
+
+def nearest_large_airport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest other large airport of every airport, in whatever country."""
+    airports = read_table(spark, base_dir, "airports").select("airport_id", "type", "latitude_deg", "longitude_deg")
+    large = airports.where(F.col("type") == "large_airport")
+    return nearest_place(airports, large, "airport_id", "latitude_deg", "longitude_deg").select(
+        "airport_id", "nearest_id", "distance_km")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.dates import day_bucket, parse_mdy
+from brisa.operators.itemsets import frequent_sets
 from brisa.operators.crosstab import (above_own_cut, crosstab, dimension_values, percentile_cut, scaled_within,
                                       share_within, zero_filled, zscore_within)
 from brisa.operators.linkage import average_linkage
@@ -566,3 +567,9 @@ def incident_points_geojson(spark: SparkSession, base_dir: str) -> DataFrame:
     fields = F.to_json(F.struct("category", "descript", "pd_district", "date", "time", "address", "x", "y"),
                        {"ignoreNullFields": "false"})
     return incidents.select("pd_id", point.alias("geometry"), fields.alias("json"))
+
+
+def offence_sets(spark: SparkSession, base_dir: str, per: int = 10_000) -> DataFrame:
+    """Which offences are committed together: descriptions that often share an incident number."""
+    found = frequent_sets(read_table(spark, base_dir, "incidents"), "incident_num", "descript", per)
+    return found.withColumnsRenamed({"items": "descripts", "baskets": "incidents"})

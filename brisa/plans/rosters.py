@@ -71,3 +71,14 @@ def best_plans(spark: SparkSession, base_dir: str, n: int = 100, max_hours: int
     everything = Window.partitionBy()
     return ranked.select("rank", "plan_id", "cost", F.min("cost").over(everything).alias("best_cost"),
                          F.max("cost").over(everything).alias("worst_cost"))
+
+
+def roster_search(spark: SparkSession, base_dir: str, max_hours: int = 10) -> DataFrame:
+    """A roster bred from the shifts of all feasible plans, with its cost and that of the cheapest plan."""
+    shifts = _shifts(spark, base_dir).dropna(subset=["plan_id", "day", "employee_id", "start", "duration"])
+    feasible = workforce.plan_feasibility(shifts, max_hours).where("feasible").select("plan_id")
+    first = shifts.join(feasible, "plan_id", "left_semi")
+    roster = workforce.breed_roster(first).checkpoint()
+    cost = workforce.staffing_cost(workforce.shift_coverage(roster.withColumn("plan_id", F.lit(0))))
+    first_cost = workforce.staffing_cost(workforce.shift_coverage(first)).agg(F.min("cost").alias("first_cost"))
+    return roster.crossJoin(F.broadcast(cost.select("cost"))).crossJoin(F.broadcast(first_cost))      # one row each

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.text import (TWEET_STOP_WORDS, keep_letters_digits, single_space_tokens,
                                   strip_tweet_punctuation)
+from brisa.operators.graph import influence
 from brisa.operators.relational import top_k
 from brisa.operators.text import top_tokens
 from brisa.sources.tables import read_table
@@ -71,3 +72,26 @@ def tweet_shortest(spark: SparkSession, base_dir: str) -> DataFrame:
     measured = tweets.select("tweet_id", "user_name", "tweet",
                              F.length("tweet").cast("int").alias("length"), "date_time")
     return top_k(measured, [F.col("length").asc(), F.col("tweet_id").asc()], 1).drop("rank")
+
+
+def mention_rank(tweets: DataFrame) -> DataFrame:
+    """Mentions and importance of everybody who writes or is mentioned.
+
+    Importance flows from each author to the users they mention. Rows with the same
+    tweet_id count once; users who mention themselves gain nothing by it.
+    """
+    tweets = tweets.dropDuplicates(["tweet_id"])
+    names = F.explode(F.regexp_extract_all("tweet", F.lit("@([A-Za-z0-9_]+)"), 1))
+    mentions = (tweets.select(F.col("user_name").alias("source"), names.alias("target"))
+                .groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight"))).checkpoint()
+    users = (tweets.select(F.col("user_name").alias("user")).unionByName(mentions.select(F.col("target").alias("user")))
+             .where("user is not null").distinct().checkpoint())
+    links = mentions.where("source <> target")
+    counts = links.groupBy(F.col("target").alias("user")).agg(F.sum("weight").alias("mentions"))
+    return (influence(users, links).join(counts, "user", "left")
+            .select(F.col("user").alias("user_name"), F.coalesce("mentions", F.lit(0)).cast("long").alias("mentions"), "score"))
+
+
+def tweet_mention_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most influential users by who mentions them."""
+    return mention_rank(read_table(spark, base_dir, "tweets"))

@@ -1,3 +1,5 @@
+import datetime
+import json
 import os
 
 import pytest
@@ -80,3 +82,20 @@ def test_rejected_commands_are_written(spark, sf0001, scratch):
     out = os.path.join(scratch, "rejected")
     verdicts = plan.validate_commands(spark, sf0001, rejected_output=out)
     assert spark.read.parquet(out).count() == verdicts.where("verdict != 'accepted'").count() > 0
+
+
+def test_actuator_effect_counts_what_was_on(spark):
+    devices = spark.createDataFrame([("1", "f", "r", "s"), ("2", "f", "r", "a"), ("3", "f", "r", "a"), ("4", "f", "q", "s")],
+                                    "device_id string, floor_id string, room_id string, kind string")
+    sent = [      # seq, site, kind, id, value: made up for the test, in order of time
+        (10, "x", "measurement", "1", 10.0), (11, "x", "command", "2", "ON"), (12, "x", "measurement", "1", 20.0),
+        (13, "x", "command", "2", "ON"), (14, "x", "command", "3", "ON"), (15, "y", "measurement", "1", 5.0),
+        (16, "x", "measurement", "1", 30.0), (17, "x", "command", "2", "OFF"), (18, "x", "measurement", "1", 22.0),
+        (19, "x", "measurement", "4", 1.0), (20, "x", "command", "3", "off"), (16, "x", "measurement", "1", 30.0)]
+    rows = [(seq, f"building/{site}/{kind}", json.dumps({"id": i, "temperature" if kind == "measurement" else "command": v}).encode(),
+             datetime.datetime(2026, 6, 1, 0, seq)) for seq, site, kind, i, v in sent]
+    rows.append((21, "building/x/deep/measurement", rows[0][2], rows[0][3]))
+    messages = spark.createDataFrame(rows[::-1], "seq long, topic string, payload binary, ts timestamp")
+    got = {tuple(r) for r in plan.actuator_effect(messages, devices).collect()}
+    assert got == {("x", "f", "r", 0, 1, 10.0), ("x", "f", "r", 1, 2, 21.0), ("x", "f", "r", 2, 1, 30.0),
+                   ("y", "f", "r", 0, 1, 5.0), ("x", "f", "q", 0, 1, 1.0)}

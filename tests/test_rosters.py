@@ -26,3 +26,38 @@ def test_zero_length_and_past_midnight(spark):
     feas = workforce.plan_feasibility(spark.createDataFrame(
         [(1, 0, 0, 0, 10), (2, 0, 0, 0, 11)], "plan_id long, day int, employee_id int, start int, duration int"))
     assert {r.plan_id: r.feasible for r in feas.collect()} == {1: True, 2: False}
+
+
+def test_bred_roster_is_cheap_and_cannot_be_bettered(spark, sf001):
+    rows = plan.roster_search(spark, sf001).collect()
+    shifts = plan.read_table(spark, sf001, "shifts").collect()
+    longest = {}
+    for s in shifts:
+        longest[s.plan_id] = max(longest.get(s.plan_id, 0), s.duration)
+    first = [s for s in shifts if longest[s.plan_id] <= 10]
+    need = [0] * 6 + [4] * 3 + [2] * 3 + [6] * 2 + [2] * 3 + [6] * 3 + [2] * 4
+
+    def cost(roster):
+        return sum(abs(sum(s <= hour < s + d for (at, _), (s, d) in roster.items() if at == day) - need[hour])
+                   for day in range(5) for hour in range(24))
+
+    roster = {(r.day, r.employee_id): (r.start, r.duration) for r in rows}
+    assert set(roster) == {(s.day, s.employee_id) for s in first} and len(rows) == len(roster)
+    least = cost(roster)
+    assert {r.cost for r in rows} == {least}
+    assert {r.first_cost for r in rows} == {min(
+        cost({(s.day, s.employee_id): (s.start, s.duration) for s in first if s.plan_id == p}) for p in {s.plan_id for s in first})}
+    assert least <= rows[0].first_cost / 2
+    for key in list(roster)[::5]:
+        own = [s for s in first if (s.day, s.employee_id) == key]
+        starts, durations = {s.start for s in own}, {s.duration for s in own}
+        assert roster[key][0] in starts | set(range(10)) and roster[key][1] in durations
+        for start in starts | set(range(10)):
+            for duration in durations:
+                assert cost(roster | {key: (start, duration)}) >= least
+
+
+def test_no_feasible_plan_gives_no_roster(spark, scratch):
+    spark.createDataFrame([(1, 0, 0, 5, 11)], "plan_id long, day int, employee_id int, start int, duration int").write.parquet(
+        f"{scratch}/shifts.parquet")
+    assert plan.roster_search(spark, scratch).count() == 0
