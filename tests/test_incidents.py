@@ -69,3 +69,16 @@ def test_heatmap_clusters_merge_everything(spark, sf001):
         merges = sorted((r for r in rows if r.axis == axis), key=lambda r: r.step)
         assert [r.step for r in merges] == list(range(1, len(items)))
         assert merges[-1].members == sorted(items)
+
+
+def test_heavy_cells_when_a_join_turns_into_a_broadcast(spark, sf001):
+    want = {tuple(r) for r in plan.heavy_crosstab(spark, sf001, 50).collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    try:
+        assert {tuple(r) for r in plan.heavy_crosstab(spark, sf001, 50).collect()} == want
+        assert plan.incident_profile_distances(spark, sf001).count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
