@@ -7,8 +7,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brisa.operators.crosstab import zero_filled
-
 DAYS = 5
 HOURS = 24
 
@@ -29,17 +27,22 @@ def shift_coverage(shifts: DataFrame) -> DataFrame:
     """Staff present per (plan_id, day, hour), zero where nobody is.
 
     A shift covers hours start <= h < start + duration, cut at 24 (no wrap).
-    Each shift row expands to at most 24 rows, counted with map-side combine;
-    the plan x day x hour grid is filled by a union rather than a join.
+    The shifts are dealt by plan first, however few files they come from, so that
+    a task holds only its own plans. There each day of a plan is one row with the
+    staff of all its hours, and days without shifts are added; the rows for single
+    hours are made last and never grouped.
     """
-    end = F.least(F.col("start") + F.col("duration"), F.lit(HOURS)) - 1
-    hours = F.when(end >= F.col("start"), F.sequence(F.col("start"), end)).otherwise(F.array().cast("array<int>"))
-    covered = shifts.select("plan_id", "day", F.explode(hours).alias("hour"))
-    counts = covered.groupBy("plan_id", "day", "hour").agg(F.count(F.lit(1)).alias("staff"))
-    grid = (shifts.select("plan_id").distinct()
-            .select("plan_id", F.explode(F.sequence(F.lit(0), F.lit(DAYS - 1))).alias("day"))
-            .select("plan_id", "day", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))).alias("hour")))
-    return zero_filled(counts, grid, ["plan_id", "day", "hour"], "staff")
+    parts = int(shifts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    present = [F.count_if((F.col("start") <= hour) & (F.col("start") + F.col("duration") > hour)) for hour in range(HOURS)]
+    days = (shifts.select("plan_id", "day", "start", "duration").repartition(parts, "plan_id")
+            .groupBy("plan_id", "day").agg(F.array(*present).alias("staff")))
+    plans = days.groupBy("plan_id").agg(F.collect_list(F.struct("day", "staff")).alias("days"))
+    nobody = F.array_repeat(F.lit(0).cast("bigint"), HOURS)
+    idle = F.transform(F.array_except(F.sequence(F.lit(0), F.lit(DAYS - 1)), F.col("days.day")),
+                       lambda day: F.struct(day.alias("day"), nobody.alias("staff")))
+    full = plans.select("plan_id", F.explode(F.concat("days", idle)).alias("d"))
+    hours = full.select("plan_id", "d.day", F.posexplode("d.staff").alias("hour", "staff"))
+    return hours.where(F.coalesce(F.col("day").between(0, DAYS - 1), F.lit(False)) | (F.col("staff") > 0))
 
 
 def staffing_cost(coverage: DataFrame, over_weight: float = 1.0, under_weight: float = 1.0,

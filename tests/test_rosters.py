@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from brisa.operators import workforce
 from brisa.plans import rosters as plan
@@ -61,3 +62,12 @@ def test_no_feasible_plan_gives_no_roster(spark, scratch):
     spark.createDataFrame([(1, 0, 0, 5, 11)], "plan_id long, day int, employee_id int, start int, duration int").write.parquet(
         f"{scratch}/shifts.parquet")
     assert plan.roster_search(spark, scratch).count() == 0
+
+
+def test_plans_of_one_file_are_covered_by_many_tasks(spark):
+    rows = [(p, d, e, 8, 4) for p in range(50) for d in (0, 3, 4) for e in range(2)]
+    shifts = spark.createDataFrame(rows, "plan_id long, day int, employee_id int, start int, duration int").coalesce(1)
+    tasks = workforce.shift_coverage(shifts).withColumn("task", F.spark_partition_id()).groupBy("task").agg(
+        F.count_distinct("plan_id").alias("plans"), F.count(F.lit(1)).alias("n")).collect()
+    assert sum(t.n for t in tasks) == 50 * 5 * 24
+    assert sum(t.plans for t in tasks) == 50 and max(t.plans for t in tasks) < 25
