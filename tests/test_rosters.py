@@ -71,3 +71,11 @@ def test_plans_of_one_file_are_covered_by_many_tasks(spark):
         F.count_distinct("plan_id").alias("plans"), F.count(F.lit(1)).alias("n")).collect()
     assert sum(t.n for t in tasks) == 50 * 5 * 24
     assert sum(t.plans for t in tasks) == 50 and max(t.plans for t in tasks) < 25
+
+
+def test_costs_of_plans_of_one_file_are_summed_by_many_tasks(spark):
+    rows = [(p, d, e, 0, 10) for p in range(50) for d in range(5) for e in range(11)]
+    shifts = spark.createDataFrame(rows, "plan_id long, day int, employee_id int, start int, duration int").coalesce(1)
+    costs = workforce.staffing_cost(workforce.shift_coverage(shifts)).withColumn("task", F.spark_partition_id()).collect()
+    assert len(costs) == 50 and {c.cost for c in costs} == {720.0}
+    assert len({c.task for c in costs}) > 2
