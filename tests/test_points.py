@@ -177,3 +177,14 @@ def test_knn_join_with_chunked_cells_matches_unchunked(spark, sf001, monkeypatch
     monkeypatch.setattr(nb, "QUERY_CHUNK", 7)
     chunked = sorted(tuple(r) for r in knn_join(test, train, 5, 2).collect())
     assert chunked == whole
+
+
+def test_knn_join_finds_every_neighbour_over_many_partitions(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = plan.knn_neighbours(spark, sf001).groupBy("query_id").count().collect()
+        tests = plan.random_split(spark, sf001).where("split = 'test'").count()
+        assert len(rows) == tests and {r["count"] for r in rows} == {5}
+        assert plan.decision_grid(spark, sf001, 20).count() == 400
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
