@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from brisa.operators.clustering import silhouette
 from brisa.plans import models as plan
 
 
@@ -171,3 +172,25 @@ def test_classifier_error_comparison(spark, sf001):
                      for x in rows for y in rows)
         assert (r.u_tree, r.u_logistic) == (better, 9 - better)
         assert max(r.tree_error, r.logistic_error) <= 0.2
+
+
+def test_silhouette_of_dense_clumps(spark):
+    # 300 places with 200 points each, in two clumps and one far point; all pairs would be billions of rows.
+    draw = np.random.default_rng(5)
+    at = np.vstack([draw.normal(0, 0.02, (150, 2)), draw.normal(0.08, 0.02, (150, 2))])
+    group = np.repeat([0, 1], 150)
+    places = spark.createDataFrame([(i, int(g), [float(v) for v in p]) for i, (g, p) in enumerate(zip(group, at))],
+                                   "i long, g long, xy array<double>")
+    points = places.select("g", "xy", F.explode(F.sequence(F.lit(0), F.lit(199))).alias("copy"), "i").select(
+        (F.col("i") * 200 + F.col("copy")).alias("point_id"), "g", "xy")
+    far = spark.createDataFrame([(-1, 1, [9.0, 9.0])], points.schema)
+    xs, size = np.vstack([at, [[9.0, 9.0]]]), np.append(np.full(300, 200), 1)
+    group = np.append(group, 1)
+    dist = np.sqrt(((xs[:, None] - xs[None]) ** 2).sum(2)) * size
+    sums = np.stack([dist[:, group == g].sum(1) for g in (0, 1)])
+    count = np.array([size[group == g].sum() for g in (0, 1)])
+    a = sums[group, np.arange(301)] / (count[group] - 1)
+    b = sums[1 - group, np.arange(301)] / count[1 - group]
+    row = silhouette(points.unionByName(far), "g").first()
+    assert (row.points, row.clusters) == (60_001, 2)
+    assert abs(row.silhouette - ((b - a) / np.maximum(a, b) * size).sum() / size.sum()) <= 0.005
