@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from brisa.operators import clustering
 from brisa.operators.clustering import silhouette
 from brisa.plans import models as plan
 
@@ -194,3 +195,15 @@ def test_silhouette_of_dense_clumps(spark):
     row = silhouette(points.unionByName(far), "g").first()
     assert (row.points, row.clusters) == (60_001, 2)
     assert abs(row.silhouette - ((b - a) / np.maximum(a, b) * size).sum() / size.sum()) <= 0.005
+
+
+def test_dense_neighbouring_cells_link_without_comparing_their_points(spark):
+    rng = np.random.default_rng(3)
+    side = 0.2 / 2 ** 0.5
+    rows = [(cx, cy, [float((cx + u) * side), float((cy + v) * side)])
+            for cx, cy in ((0, 0), (1, 0), (2, 0), (1, 1)) for u, v in rng.random((500, 2))]
+    rows += [(4, 0, [4.9 * side, 0.5 * side])] * 500      # too far from the others
+    found = clustering._cell_pairs(spark.createDataFrame(rows, "cx long, cy long, p array<double>"), 0.2, 2).collect()
+    linked = {(r.ax, r.ay, r.bx, r.by) for r in found if r.linked}
+    assert linked == {(0, 0, 1, 0), (0, 0, 2, 0), (0, 0, 1, 1), (1, 0, 2, 0), (1, 0, 1, 1), (1, 1, 2, 0)}
+    assert {(r.ax, r.bx) for r in found if not r.linked} == {(2, 4)}
