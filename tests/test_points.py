@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -188,3 +189,18 @@ def test_knn_join_finds_every_neighbour_over_many_partitions(spark, sf001):
         assert plan.decision_grid(spark, sf001, 20).count() == 400
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_equally_near_candidates_do_not_pile_up_in_memory(monkeypatch):
+    import brisa.operators.neighbours as nb
+    monkeypatch.setattr(nb, "BLOCK_VALUES", 100_000)
+    same, ids = np.ones((2000, 4)), np.arange(2000)[::-1].copy()
+    tracemalloc.start()
+    try:
+        row, pick, dist, rank = nb._nearest(same, same, ids, np.full(2000, np.inf), 5, 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30_000_000
+    assert row.tolist() == np.repeat(np.arange(2000), 5).tolist() and ids[pick].tolist() == [0, 1, 2, 3, 4] * 2000
+    assert rank.tolist() == [0, 1, 2, 3, 4] * 2000 and not dist.any()
