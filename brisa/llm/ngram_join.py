@@ -33,6 +33,8 @@ COMMON_FROM = 32           # documents that hold a shingle before it counts as c
 LIST_MEMBERS = 2_048       # a longer list of documents is compared in tiles of two parts of this size
 VERIFY_SHINGLES = 2_000_000
 RECENT = 4                 # lists before a place that it remembers, to list sets once that meet often; an even number
+# Lists are named by 48 bits. Two lists of one name only add pairs to compare, and links are verified exactly.
+LIST_NAME = np.uint64(2**64 - 2**16)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int):
@@ -104,7 +106,8 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
     rank[np.argsort(held, kind="stable")] = np.arange(len(common), dtype=np.uint64)
     parts = -(-held // LIST_MEMBERS)
     recent = [f"before_{k}" for k in range(RECENT // 2)]          # two lists in each number
-    fields = f"cell long, set_id long, group_id long, size int, place int, {' long, '.join(recent)} long, sketch binary"
+    # Short numbers and mostly missing sketches stand together, where shuffle files compress them best.
+    fields = f"cell long, set_id long, group_id long, {' long, '.join(recent)} long, size int, place int, sketch binary"
     names = [f.split()[0] for f in fields.split(", ")]
 
     def postings(batches):
@@ -149,8 +152,8 @@ def _postings(size: int, percent: int, common: np.ndarray, held: np.ndarray):
             sketched = np.repeat(both, copies)
             sketch = _sketch(found, SKETCH_BITS) if sketched.any() else None
             n = len(cells)
-            for column, values in zip(columns, (cells.view(np.int64), np.full(n, set_id), np.full(n, group),
-                                                np.full(n, len(found), np.int32), places.astype(np.int32), *before.T)):
+            for column, values in zip(columns, ((cells & LIST_NAME).view(np.int64), np.full(n, set_id), np.full(n, group), *before.T,
+                                                np.full(n, len(found), np.int32), places.astype(np.int32))):
                 column.append(values)
             columns[-1].extend(sketch if s else None for s in sketched)
             pending += n

@@ -4,9 +4,11 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from brisa.llm.ngram_join import ngram_join
+from brisa.llm.ngram_join import _postings, ngram_join
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -76,3 +78,16 @@ def test_empty_table_and_clashing_columns(spark):
                                "doc_id long, text string, set_id int, component int")
     assert {tuple(r) for r in ngram_join(df).collect()} == {(1, 1, 1), (2, 1, 1)}
     assert ngram_join(df.where(F.lit(False))).count() == 0
+
+
+def test_list_rows_stay_narrow():
+    """A row of a list, laid out in 8-byte fields as in a shuffle, takes at most 25 bytes once compressed."""
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in draw.integers(0, 10**9, 500)) for _ in range(40)]      # made-up words
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(range(40))], ["text", "doc_id"])
+    none = np.array([], np.uint64)
+    rows = pa.Table.from_batches(_postings(5, 80, none, none.astype(np.int64))[0](iter([batch])))
+    fields = [np.full(len(rows), 76 << 32 | 128)]
+    fields += [np.zeros(len(rows), np.int64) if c == "sketch" else rows[c].to_numpy().astype(np.int64) for c in rows.column_names]
+    data = np.column_stack(fields).tobytes()
+    assert len(pa.compress(data, codec="lz4_raw", asbytes=True)) <= 25 * len(rows)
