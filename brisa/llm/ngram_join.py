@@ -33,7 +33,8 @@ COMMON_FROM = 32           # documents that hold a shingle before it counts as c
 LIST_MEMBERS = 2_048       # a longer list of documents is compared in tiles of two parts of this size
 VERIFY_SHINGLES = 2_000_000
 RECENT = 4                 # lists before a place that it remembers, to list sets once that meet often; an even number
-# Lists are named by 48 bits. Two lists of one name only add pairs to compare, and links are verified exactly.
+# Lists are named by 48 bits. Lists of different sets that share a name only add pairs to compare. Two lists of one set
+# would count as one, which could hide a pair there; for 200 lists the chance is below 1 in 10^10.
 LIST_NAME = np.uint64(2**64 - 2**16)
 
 
