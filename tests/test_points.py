@@ -204,3 +204,33 @@ def test_equally_near_candidates_do_not_pile_up_in_memory(monkeypatch):
     assert peak < 30_000_000
     assert row.tolist() == np.repeat(np.arange(2000), 5).tolist() and ids[pick].tolist() == [0, 1, 2, 3, 4] * 2000
     assert rank.tolist() == [0, 1, 2, 3, 4] * 2000 and not dist.any()
+
+
+def test_knn_join_in_small_tiles_matches_one_tile(spark, sf001, monkeypatch):
+    import brisa.operators.neighbours as nb
+    train, test = plan._split_parts(plan._points(spark, sf001), 0.25, 42)
+    whole = sorted(tuple(r) for r in knn_join(test, train, 5, 2, carry=["label"]).collect())
+    # At most 100 points of 16 numbers on each side of a tile.
+    monkeypatch.setattr(nb, "TILE_VALUES", 1600)
+    assert sorted(tuple(r) for r in knn_join(test, train, 5, 2, carry=["label"]).collect()) == whole
+
+
+@pytest.mark.parametrize("p", [1, 2, 3])
+def test_a_tile_keeps_few_pairs_in_memory(monkeypatch, p):
+    import brisa.operators.neighbours as nb
+    monkeypatch.setattr(nb, "BLOCK_VALUES", 50_000)
+    monkeypatch.setattr(nb, "KEPT_PAIRS", 50_000)
+    rng = np.random.default_rng(3)
+    # Half of the points are copies of one point, so that all their pairs tie.
+    points, ids = np.concatenate([np.ones((1500, 4)), rng.normal(size=(1500, 4))]), rng.permutation(3000)
+    pivots = points[::100]
+    cell, away = nb._closest(points, pivots, p)
+    tracemalloc.start()
+    try:
+        row, pick, dist = nb._Shells(points, ids, cell, away, pivots, p).search(points, np.full(3000, np.inf), cell, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    exact = nb._nearest(points, points, ids, np.full(3000, np.inf), 5, p)
+    assert all((a == b).all() for a, b in zip((row, pick, dist), exact))
+    assert peak < 40_000_000
